@@ -54,19 +54,36 @@ def term_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
         F.countDistinct("room_id").alias("doc_freq"), F.count(F.lit(1)).alias("term_freq"))
 
 
-def document_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(doc_key, field, elem, text) of every searchable field of registrations and rooms."""
-    regs = registrations(spark, base_dir, ("card", "services"))
-    scalar = {f"card.{f}": F.col("card")[f] for f in ANALYZED_CARD_FIELDS + ("division_code",)}
-    reg_values = ops.field_values(regs, "doc_key", scalar, {"services": F.col("services")})
-    room_docs = current_rooms_by_key(read_table(spark, base_dir, ROOMS))
-    room_values = ops.field_values(room_docs, "doc_key", {"description": F.col("description")}, {})
-    return reg_values.unionByName(room_values)
-
-
-def postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """doc_key, field, elem, pos, term over all analyzed fields (lazy)."""
-    return ops.postings(document_values(spark, base_dir), "doc_key", PLAIN_FIELDS).select(
+ALL_FIELDS = tuple(f"card.{f}" for f in ANALYZED_CARD_FIELDS) + PLAIN_FIELDS + ("services", "description")
+
+
+def document_values(spark: SparkSession, base_dir: str, fields=ALL_FIELDS) -> DataFrame:
+    """(doc_key, field, elem, text) of the searchable ``fields`` of registrations and rooms.
+
+    Only the collections and nested fields that ``fields`` names are read.
+    """
+    fields = tuple(fields)
+    parts = []
+    card = [f for f in fields if f.startswith("card.")]
+    if card or "services" in fields:
+        regs = registrations(spark, base_dir, ("card", "services") if card else ("services",))
+        scalar = {f: F.col("card")[f.split(".", 1)[1]] for f in card}
+        lists = {"services": F.col("services")} if "services" in fields else {}
+        parts.append(ops.field_values(regs, "doc_key", scalar, lists))
+    if "description" in fields:
+        room_docs = current_rooms_by_key(read_table(spark, base_dir, ROOMS))
+        parts.append(ops.field_values(room_docs, "doc_key", {"description": F.col("description")}, {}))
+    if not parts:
+        return spark.createDataFrame([], "doc_key string, field string, elem int, text string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def postings(spark: SparkSession, base_dir: str, fields=ALL_FIELDS) -> DataFrame:
+    """doc_key, field, elem, pos, term over the analyzed ``fields`` (lazy)."""
+    return ops.postings(document_values(spark, base_dir, fields), "doc_key", PLAIN_FIELDS).select(
         "doc_key", "field", F.col("elem").cast("int"), F.col("pos").cast("int"), "term")
 
 
@@ -93,7 +110,7 @@ def phrase_query(spark: SparkSession, phrase: str) -> DataFrame:
 def phrase_match(spark: SparkSession, base_dir: str, field: str = "description",
                  phrase: str = LUXURY_PHRASE) -> DataFrame:
     """doc_key of every document whose ``field`` holds ``phrase`` in order with no gaps."""
-    post = postings(spark, base_dir).where(F.col("field") == field)
+    post = postings(spark, base_dir, (field,))
     q = phrase_query(spark, phrase).withColumn("_q", F.lit(0))
     return ops.match_phrases(post, q, ["_q"]).select("doc_key").distinct()
 
@@ -101,7 +118,7 @@ def phrase_match(spark: SparkSession, base_dir: str, field: str = "description",
 def phrase_top_hits(spark: SparkSession, base_dir: str, field: str = "description",
                     phrase: str = LUXURY_PHRASE) -> DataFrame:
     """The ten best documents for ``phrase`` in ``field`` by BM25: doc_key, score, rank."""
-    post = postings(spark, base_dir).where(F.col("field") == field)
+    post = postings(spark, base_dir, (field,))
     q = phrase_query(spark, phrase).withColumn("_q", F.lit(0))
     occ = ops.match_phrases(post, q, ["_q"])
     return ops.bm25_top(post, occ, q, "doc_key", 10)
@@ -128,6 +145,7 @@ def batch_phrase_search(spark: SparkSession, base_dir: str) -> DataFrame:
     saved = read_table(spark, base_dir, PHRASES).select("phrase_id", "field", "phrase")
     q = ops.analyze_phrases(saved, ["phrase_id", "field"], "phrase")
     wanted = saved.select("field").distinct()
+    # The saved searches name at most the searchable fields, so this side is bounded.
     post = postings(spark, base_dir).join(F.broadcast(wanted), "field", "left_semi")
     occ = ops.match_phrases(post, q, ["phrase_id"], join_on=("field", "term"))
     counts = occ.groupBy("phrase_id").agg(F.countDistinct("doc_key").alias("matches"))
