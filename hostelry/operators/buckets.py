@@ -49,17 +49,24 @@ def top_terms_per_year(dated: DataFrame, term: str = "room_id", date_col: str =
     A year with no non-null term (an empty year too) gets one row with a null term.
     """
     d = dated.where(F.col(date_col).isNotNull()).select(F.year(date_col).alias("year"), F.col(term))
-    per_year = d.groupBy("year").agg(F.count(F.lit(1)).alias("year_count"),
-                                     F.count(term).alias("_with_term"))
-    pairs = d.where(F.col(term).isNotNull()).groupBy("year", term).agg(F.count(F.lit(1)).alias("term_count"))
+    counts = d.groupBy("year", term).agg(F.count(F.lit(1)).alias("n"))
+    return top_terms_from_counts(counts, term, size)
+
+
+def top_terms_from_counts(counts: DataFrame, term: str = "room_id", size: int = 10) -> DataFrame:
+    """The per-year top-terms report from counts (year, term or null, n)."""
+    counts = counts.where(F.col("n") > 0)
+    per_year = counts.groupBy("year").agg(
+        F.sum("n").alias("year_count"), F.sum(F.when(F.col(term).isNotNull(), F.col("n"))).alias("_with_term"))
+    pairs = counts.where(F.col(term).isNotNull()).select("year", term, F.col("n").alias("term_count"))
     w = Window.partitionBy("year").orderBy(F.desc("term_count"), F.asc(term))
     top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= size)
     kept = top.groupBy("year").agg(F.sum("term_count").alias("_kept"))
-    years = year_buckets(dated, date_col)
+    bounds = counts.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    years = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("year"))
     base = (years.join(per_year, "year", "left").join(kept, "year", "left")
             .select("year", F.coalesce("year_count", F.lit(0)).alias("year_count"),
                     (F.coalesce("_with_term", F.lit(0)) - F.coalesce("_kept", F.lit(0))).alias("other_count")))
     return base.join(top, "year", "left").select(
         F.col("year").cast("int"), F.col("year_count").cast("long"), F.col(term),
-        F.col("term_count").cast("long"), F.col("rank").cast("int"),
-        F.col("other_count").cast("long"))
+        F.col("term_count").cast("long"), F.col("rank").cast("int"), F.col("other_count").cast("long"))

@@ -1,0 +1,81 @@
+"""Latest-version-per-key as a streaming stateful operator that emits count changes.
+
+Documents arrive in any order and may be resent or corrected; the current
+version of a key is the one with the greatest (received_at, id).  The
+operator keeps, per key, the current version's order and the value it
+contributes to a count (for example its room), in Spark's state store.  When
+a micro-batch brings a newer version it emits -1 for the old contribution
+and +1 for the new one, so downstream counts stay exact whatever the batch
+sizes, disorder or restarts.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Ship this module's functions to the Python workers by value, so executors
+# need only pandas and pyspark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ORDER = ("_t", "_id")
+
+
+def _latest_changes(contrib: Sequence[str]):
+    cols = list(ORDER) + ["_valid"] + list(contrib)
+
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            top = pdf.sort_values(cols, ascending=False, na_position="last").iloc[0]
+            cand = tuple(None if pd.isna(top[c]) else top[c] for c in cols)
+            if best is None or _greater(cand, best):
+                best = cand
+        if best is None:
+            return
+        old = tuple(state.get) if state.exists else None
+        if old is not None and not _greater(best, old):
+            return
+        rows = []
+        if old is not None and old[2]:
+            rows.append((key[0], -1) + tuple(old[3:]))
+        if best[2]:
+            rows.append((key[0], 1) + tuple(best[3:]))
+        state.update(tuple(_plain(v) for v in best))
+        if rows:
+            yield pd.DataFrame(rows, columns=["doc_key", "delta"] + list(contrib))
+
+    return step
+
+
+def _plain(v):
+    return v.item() if hasattr(v, "item") else v
+
+
+def _greater(a: tuple, b: tuple) -> bool:
+    """Order by (received_at, id), then by the rest to break exact ties the same way every time."""
+    ka = tuple((x is not None, x if x is not None else 0) for x in a[:2])
+    kb = tuple((x is not None, x if x is not None else 0) for x in b[:2])
+    if ka != kb:
+        return ka > kb
+    return repr(a[2:]) > repr(b[2:])
+
+
+def latest_changes(rows: DataFrame, contrib: dict[str, str]) -> DataFrame:
+    """Stream of (doc_key, delta, contrib...) count changes from rows with doc_key, _t, _id, _valid, contrib.
+
+    ``contrib`` maps contribution column names to their Spark SQL types.
+    ``_t``/``_id`` order versions; ``_valid`` says whether a version counts at all.
+    """
+    names = list(contrib)
+    state_schema = ", ".join(["_t long", "_id long", "_valid boolean"] + [f"{n} {t}" for n, t in contrib.items()])
+    out_schema = ", ".join(["doc_key string", "delta int"] + [f"{n} {t}" for n, t in contrib.items()])
+    return rows.select("doc_key", *ORDER, "_valid", *names).groupBy("doc_key").applyInPandasWithState(
+        _latest_changes(names), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
