@@ -5,6 +5,11 @@ Here the rows are range-partitioned on the order, sorted inside each
 partition, and numbered locally; a per-partition count (one row per
 partition, so its size is bounded by the partition count, not the data)
 gives each partition its starting offset.
+
+Range bounds are sampled, and a shuffle may deliver rows in any order, so
+two evaluations could partition the rows differently.  The locally numbered
+rows are therefore checkpointed once (to the shared checkpoint folder) and
+both the counts and the final numbers are read from that one copy.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostelry.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition row index in the low 33 bits
 
 
@@ -27,6 +34,8 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
