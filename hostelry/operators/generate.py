@@ -81,10 +81,10 @@ def generate_clients(spark: SparkSession, n: int, n_rooms: int, service_names: S
     # Distinct rooms for guests sharing a period; fail when a period has more guests than rooms.
     period = F.concat_ws(":", F.col("arrival").cast("string"), F.col("nights").cast("string"))
     w = Window.partitionBy("arrival", "nights").orderBy("id")
-    base = base.withColumn("_slot", F.row_number().over(w) - 1).withColumn(
-        "_slot", F.when(F.col("_slot") >= F.lit(n_rooms),
-                        F.raise_error(F.lit(f"more guests in one period than the {n_rooms} rooms"))).otherwise(
-            F.col("_slot")))
+    base = base.withColumn("_slot", F.row_number().over(w) - 1)
+    # A filter, unlike a projected column, is evaluated even when no column is read.
+    base = base.where(F.when(F.col("_slot") >= F.lit(n_rooms), F.raise_error(
+        F.lit(f"more guests in one period than the {n_rooms} rooms"))).otherwise(F.lit(True)))
     room = (F.lit(1) + (seeded_hash(seed, "room", period) + F.col("_slot")) % F.lit(n_rooms)).cast("long")
     base = base.withColumn("room_id", room)
     base = sample_services(base, service_names, seed)

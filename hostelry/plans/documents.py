@@ -221,3 +221,17 @@ def json_lookup_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """The room category lookup as an ordered list: ordinal, category, description."""
     cats = read_table(spark, base_dir, CATEGORIES).select("category", "description")
     return json_files.ordinal_by_name(cats)
+
+
+def envelope_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored registration with its body lifted to the top level; the envelope id is kept as ``id``."""
+    raw = read_table(spark, base_dir, REGISTRATIONS)
+    body_fields = [f.name for f in raw.schema["body"].dataType.fields if f.name != "id"]
+    return raw.select(F.col("doc_key"), F.col("doc_type"), F.col("id"), F.col("received_at"),
+                      *[F.col("body")[f].alias(f) for f in body_fields])
+
+
+ENVELOPE_FLATTEN_SQL = """
+SELECT doc_key, doc_type, id, received_at, body.client_id AS client_id, body.arrival_date AS arrival_date,
+       body.nights AS nights, body.room_id AS room_id FROM guest_registrations
+"""

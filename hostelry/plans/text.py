@@ -158,3 +158,10 @@ def description_near_duplicates(spark: SparkSession, base_dir: str, threshold: f
     sets = room_terms(spark, base_dir).groupBy("room_id").agg(F.collect_set("term").alias("terms"))
     pairs = ops.near_duplicate_pairs(sets, "room_id", "terms", threshold)
     return pairs.select(F.col("id_a").alias("room_a"), F.col("id_b").alias("room_b"), "similarity")
+
+
+def phrase_count(spark: SparkSession, base_dir: str, field: str = "description",
+                 phrase: str = LUXURY_PHRASE) -> DataFrame:
+    """field, phrase and the number of documents whose ``field`` holds ``phrase``."""
+    n = phrase_match(spark, base_dir, field, phrase).agg(F.count(F.lit(1)).alias("matches"))
+    return n.select(F.lit(field).alias("field"), F.lit(phrase).alias("phrase"), F.col("matches").cast("long"))
