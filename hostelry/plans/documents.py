@@ -10,7 +10,7 @@ from hostelry.functions.dates import parse_day_first, parse_iso
 from hostelry.functions.nested import to_json_text
 from hostelry.operators.collections import REGISTRATION_ORDER, latest_per_key, scan, upsert
 from hostelry.plans.common import CURRENT_TABLES_SQL, registrations
-from hostelry.session import work_folder
+from hostelry.session import checkpoint_root, work_folder
 from hostelry.sources import json_files
 from hostelry.sources.tables import CATEGORIES, REGISTRATIONS, UPLOADS, read_table
 from hostelry.sources.uploads import parse_uploads, typed_clients, typed_rooms
@@ -44,6 +44,9 @@ def load_collections(files: DataFrame) -> dict[str, DataFrame]:
     document replaces nothing.
     """
     env, bad = parse_uploads(files)
+    # Parse the payloads once: the collections and the quarantine all read this copy.
+    checkpoint_root(files.sparkSession)
+    env = env.checkpoint(eager=True)
     clients = typed_clients(env)
     rooms = typed_rooms(env)
     keep_c = clients.where(F.col("reject").isNull() & F.col("doc_key").isNotNull()).drop("reject")

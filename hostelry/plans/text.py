@@ -45,7 +45,7 @@ def text_stem(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def room_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """room_id, pos, term: analyzed room descriptions."""
-    return ops.analyze(described_rooms(spark, base_dir), "description", ["room_id"])
+    return ops.analyze(described_rooms(spark, base_dir), "description", ["room_id"], materialize=True)
 
 
 def term_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
