@@ -24,23 +24,27 @@ def _cases():
 CASES = list(_cases())
 
 
+# Jobs whose SQL states only their flat columns (the nested ones are checked by round trips).
+FLAT_COLUMNS = {
+    "typed_table": ("client_id", "arrival_date", "nights", "room_id", "doc_key"),
+    "envelope_flatten": ("doc_key", "doc_type", "id", "received_at", "client_id", "arrival_date", "nights", "room_id"),
+}
+
+
+def _job(mod, name, spark, base):
+    df = getattr(mod, name)(spark, base)
+    return df.select(*FLAT_COLUMNS[name]) if name in FLAT_COLUMNS else df
+
+
 @pytest.mark.parametrize("mod,name,sql", CASES)
 def test_matches_sql_small(spark, sf_small, mod, name, sql):
-    if name == "typed_table":
-        df = getattr(mod, name)(spark, sf_small).select("client_id", "arrival_date", "nights", "room_id", "doc_key")
-    else:
-        df = getattr(mod, name)(spark, sf_small)
-    assert_same_rows(df, sf_small, sql)
+    assert_same_rows(_job(mod, name, spark, sf_small), sf_small, sql)
 
 
 @pytest.mark.parametrize("mod,name,sql", CASES)
 def test_matches_sql_odd(spark, data_root, mod, name, sql):
     odd = os.path.join(data_root, "odd")
-    if name == "typed_table":
-        df = getattr(mod, name)(spark, odd).select("client_id", "arrival_date", "nights", "room_id", "doc_key")
-    else:
-        df = getattr(mod, name)(spark, odd)
-    assert_same_rows(df, odd, sql)
+    assert_same_rows(_job(mod, name, spark, odd), odd, sql)
 
 
 def test_stayed_exports_match_sql(spark, sf_small):
