@@ -167,7 +167,14 @@ def clients_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFr
     A reject names its first null column in the order client_id, card,
     arrival_date, nights, services, room_id.
     """
-    r = registrations(spark, base_dir, ("client_id", "card", "arrival_text", "nights", "services", "room_id"))
+    return clients_table_of(registrations(spark, base_dir, CLIENT_FIELDS))
+
+
+CLIENT_FIELDS = ("client_id", "card", "arrival_text", "nights", "services", "room_id")
+
+
+def clients_table_of(r: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clients, rejects) of current registrations carrying ``CLIENT_FIELDS``."""
     t = r.select("client_id", to_json_text("card").alias("card"), F.col("arrival").alias("arrival_date"),
                  "nights", to_json_text("services").alias("services"), "room_id", "doc_key")
     first_null = F.lit(None).cast("string")
