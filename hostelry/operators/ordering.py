@@ -42,3 +42,32 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, F.col("_offset") + F.col("_local") + F.lit(start)).drop(
         "_mid", "_part", "_local", "_offset")
+
+
+def with_neighbour(df: DataFrame, order: Sequence[Column], cols: Sequence[str], offset: int = -1,
+                   prefix: str = "prev_") -> DataFrame:
+    """Add the values of ``cols`` from the row ``offset`` places away in the global ``order``.
+
+    Rows are numbered densely and joined to their neighbour on the row
+    number: a join on unique integer keys, so no entity, however many rows
+    it has, is gathered into one task (unlike a window partitioned by it).
+    """
+    numbered = with_row_number(df, order, "_rn")
+    other = numbered.select((F.col("_rn") - F.lit(offset)).alias("_rn"), *[F.col(c).alias(prefix + c) for c in cols])
+    return numbered.join(other, "_rn", "left")
+
+
+def change_periods(df: DataFrame, entity: str, order: Sequence[str], value: str, start: str) -> DataFrame:
+    """Periods of unchanged ``value`` per ``entity`` in ``order``: entity, start, end (next period's start), value.
+
+    Consecutive rows of an entity with equal values merge; ``end`` is null
+    for an entity's last period.
+    """
+    key = [F.col(entity).asc(), *[F.col(c).asc() for c in order]]
+    prev = with_neighbour(df.select(entity, value, *order), key, [entity, value], -1, "prev_")
+    starts = prev.where(F.col(f"prev_{entity}").isNull() | (F.col(f"prev_{entity}") != F.col(entity))
+                        | (F.col(f"prev_{value}") != F.col(value)))
+    starts = starts.select(entity, value, *order)
+    nxt = with_neighbour(starts, key, [entity, start], 1, "next_")
+    end = F.when(F.col(f"next_{entity}") == F.col(entity), F.col(f"next_{start}"))
+    return nxt.select(entity, F.col(start).alias("start"), end.alias("end"), value)

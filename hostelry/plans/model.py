@@ -14,26 +14,42 @@ to the error of always predicting the training median.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostelry.operators.ordering import with_row_number
 from hostelry.plans.common import stays
 from hostelry.session import work_folder
 
 FEATURES = ("month", "weekday", "price", "n_services", "prior_stays")
 
 
+def with_prior_stays(s: DataFrame) -> DataFrame:
+    """Add prior_stays = the guest's stays with an earlier check-in (0 without a guest).
+
+    Counted from one global numbering in (guest, check-in) order: the first
+    number of a (guest, check-in) group minus the guest's first number.  Both
+    are grouped minimums, combined map-side, so a guest with a very large
+    history is not gathered into one task.
+    """
+    numbered = with_row_number(s, [F.col("client_id").asc(), F.col("check_in").asc(), F.col("doc_key").asc()], "_rn")
+    guest = numbered.groupBy("client_id").agg(F.min("_rn").alias("_g"))
+    group = numbered.groupBy("client_id", "check_in").agg(F.min("_rn").alias("_c"))
+    joined = numbered.join(guest, "client_id", "left").join(group, ["client_id", "check_in"], "left")
+    prior = F.when(F.col("client_id").isNull(), F.lit(0)).otherwise(F.col("_c") - F.col("_g"))
+    return joined.withColumn("prior_stays", prior).drop("_rn", "_g", "_c")
+
+
 def stay_features(spark: SparkSession, base_dir: str) -> DataFrame:
     s = stays(spark, base_dir, ("client_id", "arrival_text", "nights", "room_id", "services")).where(
         F.col("cost_per_day").isNotNull())
-    prior = F.count(F.lit(1)).over(Window.partitionBy("client_id").orderBy("check_in", "doc_key").rowsBetween(
-        Window.unboundedPreceding, -1))
+    s = with_prior_stays(s)
     return s.select(
         "doc_key", F.col("nights").cast("double").alias("label"),
         F.month("check_in").cast("double").alias("month"), F.dayofweek("check_in").cast("double").alias("weekday"),
         F.col("cost_per_day").cast("double").alias("price"),
         F.coalesce(F.size("services"), F.lit(0)).cast("double").alias("n_services"),
-        F.when(F.col("client_id").isNull(), F.lit(0)).otherwise(prior).cast("double").alias("prior_stays"),
+        F.col("prior_stays").cast("double"),
         F.substring("doc_key", -1, 1).alias("_last"))
 
 

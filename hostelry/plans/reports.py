@@ -9,6 +9,7 @@ from hostelry.functions import dates
 from hostelry.operators import occupancy as occ
 from hostelry.operators import services as svc
 from hostelry.operators.graph import stay_cost
+from hostelry.operators.ordering import change_periods
 from hostelry.plans.common import CURRENT_TABLES_SQL, registrations, rooms, stays
 from hostelry.sources.tables import REGISTRATIONS, ROOMS, SERVICES, read_table
 
@@ -158,12 +159,9 @@ def room_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = raw.select(F.col("id").alias("room_id"), "received_at", "doc_key",
                       F.col("body.cost_per_day").alias("cost_per_day")).where(
         F.col("cost_per_day").isNotNull()).distinct()
-    w = Window.partitionBy("room_id").orderBy("received_at", "doc_key")
-    starts = rows.withColumn("_prev", F.lag("cost_per_day").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("cost_per_day")))
-    w2 = Window.partitionBy("room_id").orderBy("received_at", "doc_key")
-    return starts.select("room_id", F.col("received_at").alias("valid_from"),
-                         F.lead("received_at").over(w2).alias("valid_to"), "cost_per_day")
+    periods = change_periods(rows, "room_id", ["received_at", "doc_key"], "cost_per_day", "received_at")
+    return periods.select("room_id", F.col("start").alias("valid_from"), F.col("end").alias("valid_to"),
+                          "cost_per_day")
 
 
 ROOM_PRICE_HISTORY_SQL = """
@@ -283,11 +281,20 @@ def guest_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("client_id").isNotNull() & F.col("arrival").isNotNull() & F.col("card.address").isNotNull())
     r = r.select("client_id", "arrival", "received_at", "doc_key",
                  F.trim(F.regexp_replace(F.col("card.address"), r"\s+", " ")).alias("address"))
-    w = Window.partitionBy("client_id").orderBy("arrival", "received_at", "doc_key")
-    starts = r.withColumn("_prev", F.lag("address").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("address")))
-    return starts.select("client_id", F.col("arrival").alias("valid_from"),
-                         F.lead("arrival").over(w).alias("valid_to"), "address")
+    periods = change_periods(r, "client_id", ["arrival", "received_at", "doc_key"], "address", "arrival")
+    return periods.select("client_id", F.col("start").alias("valid_from"), F.col("end").alias("valid_to"),
+                          "address")
+
+
+GUEST_ADDRESS_HISTORY_SQL = CURRENT_TABLES_SQL + r"""
+, a AS (SELECT client_id, arrival, received_at, doc_key,
+               trim(regexp_replace(card.address, '\s+', ' ', 'g')) AS address
+        FROM regs WHERE client_id IS NOT NULL AND arrival IS NOT NULL AND card.address IS NOT NULL),
+p AS (SELECT *, lag(address) OVER (PARTITION BY client_id ORDER BY arrival, received_at, doc_key) AS prev FROM a)
+SELECT client_id, arrival AS valid_from,
+       lead(arrival) OVER (PARTITION BY client_id ORDER BY arrival, received_at, doc_key) AS valid_to, address
+FROM p WHERE prev IS NULL OR prev <> address
+"""
 
 
 def top_rooms_by_revenue_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
