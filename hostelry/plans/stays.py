@@ -10,7 +10,7 @@ from hostelry.functions.keys import document_key as md5_key
 from hostelry.functions.nested import or_default, to_json_text
 from hostelry.operators import stays as ops
 from hostelry.plans.common import CURRENT_TABLES_SQL, registrations, rooms, stays
-from hostelry.sources.tables import REGISTRATIONS, ROOMS, read_table
+from hostelry.sources.tables import REGISTRATIONS, read_table
 
 
 def client_room_join(spark: SparkSession, base_dir: str) -> DataFrame:

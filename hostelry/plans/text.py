@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostelry.functions.nested import CARD_FIELDS
 from hostelry.functions.text import drop_stop_words, explode_tokens, stem_words
 from hostelry.operators import search as ops
 from hostelry.operators.collections import current_rooms_by_key
