@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 4
+RANK_BLOCK = 8
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def bipartite_pagerank(weights: DataFrame, damping: float = 0.85, tolerance: flo
     for _ in range(max_blocks):
         c0 = clients.withColumnRenamed("rank", "_c0")
         r0 = rooms.withColumnRenamed("rank", "_r0")
-        for _ in range(BLOCK):
+        for _ in range(RANK_BLOCK):
             rooms = t.join(clients, "client_id").groupBy("room_id").agg(
                 (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p_cr"))).alias("rank"))
             clients = t.join(rooms, "room_id").groupBy("client_id").agg(
@@ -75,6 +76,6 @@ def bipartite_pagerank(weights: DataFrame, damping: float = 0.85, tolerance: flo
         clients, rooms = _cut(clients), _cut(rooms)
         dc = clients.join(c0, "client_id").agg(F.max(F.abs(F.col("rank") - F.col("_c0")))).first()[0]
         dr = rooms.join(r0, "room_id").agg(F.max(F.abs(F.col("rank") - F.col("_r0")))).first()[0]
-        if max(dc or 0.0, dr or 0.0) < tolerance * BLOCK:
+        if max(dc or 0.0, dr or 0.0) < tolerance * RANK_BLOCK:
             break
     return clients, rooms
