@@ -60,6 +60,16 @@ def service_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     return svc.popularity(registrations(spark, base_dir, ("services",)))
 
 
+SERVICE_SETS_SQL = CURRENT_TABLES_SQL + r"""
+, s AS (SELECT doc_key, list_distinct(list_filter(list_transform(services, lambda x: trim(regexp_replace(lower(x), '\s+', ' ', 'g'))), lambda x: x IS NOT NULL AND x <> '')) AS ss FROM regs),
+r AS (SELECT * FROM s WHERE len(ss) > 0),
+e AS (SELECT doc_key, unnest(ss) AS service FROM r)
+"""
+SERVICE_POPULARITY_SQL = SERVICE_SETS_SQL + """
+SELECT service, count(*) AS registrations, count(*) / (SELECT count(*) FROM r) AS share FROM e GROUP BY service
+"""
+
+
 def guest_stay_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per guest: stays, nights, spend, first and last check-in and distinct rooms."""
     s = stays(spark, base_dir).where(F.col("client_id").isNotNull())
@@ -257,6 +267,18 @@ def services_by_price_band(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.coalesce("stays", F.lit(0)) / F.col("band_stays")).alias("share"))
 
 
+SERVICES_BY_PRICE_BAND_SQL = CURRENT_TABLES_SQL + r"""
+, s AS (SELECT doc_key, CAST(floor(cost_per_day / 1000) * 1000 AS INTEGER) AS band,
+               list_distinct(list_filter(list_transform(services, lambda x: trim(regexp_replace(lower(x), '\s+', ' ', 'g'))), lambda x: x IS NOT NULL AND x <> '')) AS ss
+        FROM stays WHERE cost_per_day IS NOT NULL),
+bt AS (SELECT band, count(*) AS n FROM s GROUP BY band),
+cat AS (SELECT name AS service, trim(regexp_replace(lower(name), '\s+', ' ', 'g')) AS norm FROM service_names),
+b AS (SELECT band, norm, count(*) AS stays FROM (SELECT band, unnest(ss) AS norm FROM s) GROUP BY 1, 2)
+SELECT bt.band, cat.service, coalesce(b.stays, 0) AS stays, coalesce(b.stays, 0) / bt.n AS share
+FROM bt CROSS JOIN cat LEFT JOIN b ON b.band = bt.band AND b.norm = cat.norm
+"""
+
+
 def occupancy_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hotel (room id div 10000) and month: occupied room-nights over available room-nights."""
     m = rooms(spark, base_dir).select("room_id", (F.col("room_id") / 10000).cast("long").alias("hotel"))
@@ -275,6 +297,21 @@ def occupancy_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("rate", F.col("occupied") / F.col("available"))
 
 
+OCCUPANCY_RATE_BY_MONTH_SQL = CURRENT_TABLES_SQL + """
+, n AS (SELECT DISTINCT room_id,
+               CAST(unnest(generate_series(check_in, check_out - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS night
+        FROM stays WHERE nights > 0),
+h AS (SELECT room_id // 10000 AS hotel, count(*) AS n_rooms FROM rooms GROUP BY 1),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(night)), date_trunc('month', max(night)),
+                                         INTERVAL 1 MONTH)) AS DATE) AS month FROM n),
+o AS (SELECT room_id // 10000 AS hotel, CAST(date_trunc('month', night) AS DATE) AS month, count(*) AS occupied
+      FROM n GROUP BY 1, 2)
+SELECT h.hotel, m.month, coalesce(o.occupied, 0) AS occupied, h.n_rooms * day(last_day(m.month)) AS available,
+       coalesce(o.occupied, 0) / (h.n_rooms * day(last_day(m.month))) AS rate
+FROM h CROSS JOIN m LEFT JOIN o ON o.hotel = h.hotel AND o.month = m.month
+"""
+
+
 def guest_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per guest, one row per period with the same (blank-normalized) address on its cards."""
     r = registrations(spark, base_dir, ("client_id", "card", "arrival_text")).where(
@@ -316,6 +353,15 @@ FROM k WHERE rank <= 5
 """
 
 
+SERVICE_PAIRS_SQL = SERVICE_SETS_SQL + """
+, p AS (SELECT a.service AS service_a, b.service AS service_b, count(*) AS together
+        FROM e a JOIN e b ON a.doc_key = b.doc_key AND a.service < b.service GROUP BY 1, 2),
+c AS (SELECT service, count(*) AS n FROM e GROUP BY service)
+SELECT service_a, service_b, together, together * (SELECT count(*) FROM r) / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.service = service_a JOIN c cb ON cb.service = service_b
+"""
+
+
 def service_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of normalized services booked together, with how often and their lift."""
     return svc.pairs(registrations(spark, base_dir, ("services",)))
