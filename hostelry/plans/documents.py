@@ -16,7 +16,7 @@ from hostelry.sources.tables import CATEGORIES, REGISTRATIONS, UPLOADS, read_tab
 from hostelry.sources.uploads import parse_uploads, typed_clients, typed_rooms
 
 FILE_ORDER = ("received_at", "file_id", "pos")
-DEFAULT_CUTOFF = "2021-01-01 00:00:00"
+DEFAULT_CUTOFF = "2021-01-01T00:00:00Z"
 
 
 def upload_envelopes(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +131,8 @@ def document_upsert(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CU
             F.col("body.arrival_date").alias("arrival_date"), F.col("body.nights").alias("nights"),
             F.col("body.room_id").alias("room_id")]
     rows = raw.select(*cols)
-    at = F.to_timestamp(F.lit(cutoff))
+    # An ISO instant (with zone), so the cutoff does not depend on the session time zone.
+    at = F.lit(cutoff).cast("timestamp")
     target = folder or work_folder(spark, "client-collection")
     stored = latest_per_key(rows.where(F.col("received_at") < at), ["doc_key"], REGISTRATION_ORDER)
     stored.write.mode("overwrite").parquet(f"{target}/v0")

@@ -164,3 +164,16 @@ def phrase_count(spark: SparkSession, base_dir: str, field: str = "description",
     """field, phrase and the number of documents whose ``field`` holds ``phrase``."""
     n = phrase_match(spark, base_dir, field, phrase).agg(F.count(F.lit(1)).alias("matches"))
     return n.select(F.lit(field).alias("field"), F.lit(phrase).alias("phrase"), F.col("matches").cast("long"))
+
+
+def search_term_table(spark: SparkSession, table: str, field: str, phrase: str) -> DataFrame:
+    """doc_key of documents matching ``phrase`` in ``field``, read from a written term table.
+
+    The table (see :func:`write_postings`) is partitioned by field and sorted
+    by term, so the scan keeps one field's files and pushes ``term IN (...)``
+    down to Parquet row groups; only the postings of the phrase's terms are read.
+    """
+    q = phrase_query(spark, phrase).withColumn("_q", F.lit(0))
+    terms = [r["term"] for r in q.select("term").distinct().collect()]
+    post = spark.read.parquet(table).where((F.col("field") == field) & F.col("term").isin(terms))
+    return ops.match_phrases(post, q, ["_q"]).select("doc_key").distinct()

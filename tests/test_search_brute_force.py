@@ -58,3 +58,15 @@ def test_luxury_count_and_ranking(spark, data_root):
     got = [(r["room_id"], r["score"]) for r in text.luxury_room_hits(spark, base).orderBy("rank").collect()]
     assert [g[0] for g in got] == [e[0] for e in expected]
     assert all(abs(g[1] - e[1]) < 1e-6 for g, e in zip(got, expected))
+
+
+def test_search_of_the_written_term_table(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.01")
+    table = str(tmp_path / "postings")
+    text.text_postings(spark, base, table)
+    for field, phrase in (("description", PHRASE), ("card.address", "Садовая улица"), ("services", "поздний выезд")):
+        direct = {r["doc_key"] for r in text.phrase_match(spark, base, field, phrase).collect()}
+        stored = text.search_term_table(spark, table, field, phrase)
+        assert {r["doc_key"] for r in stored.collect()} == direct
+    plan = text.search_term_table(spark, table, "description", PHRASE)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(field" in plan and "In(term" in plan
