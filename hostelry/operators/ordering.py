@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start, start + 1, ... following ``order``, which must be a total order."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Range partitioning samples its input in a separate pass; keep the input until the checkpoint.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = kept.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = (
         ranged.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
@@ -36,6 +39,7 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num
     )
     checkpoint_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
+    kept.unpersist()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

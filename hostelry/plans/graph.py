@@ -7,6 +7,7 @@ tables into a new folder each time, so a reader never sees half of two graphs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,10 @@ def edges_and_rooms(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
 def graph_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """client_vertices, room_vertices and stayed_edges as lazy DataFrames."""
     edges, m = edges_and_rooms(spark, base_dir)
+    return tables_of(edges, m)
+
+
+def tables_of(edges: DataFrame, m: DataFrame) -> dict[str, DataFrame]:
     return {
         "client_vertices": ops.client_vertices(edges),
         "room_vertices": ops.room_vertices(edges, m),
@@ -44,7 +49,11 @@ def write_graph(tables: dict[str, DataFrame], folder: str) -> str:
 def build_guest_graph(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuild the graph from the stored documents; returns the written edges."""
     target = folder or work_folder(spark, "guest-graph")
-    write_graph(graph_tables(spark, base_dir), target)
+    edges, m = edges_and_rooms(spark, base_dir)
+    # All three tables come from the edges: reduce and join once for the three writes.
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    write_graph(tables_of(edges, m), target)
+    edges.unpersist()
     e = spark.read.parquet(f"{target}/stayed_edges")
     return e.select("doc_key", F.col("src").alias("client_id"), F.col("dst").alias("room_id"), "duration")
 

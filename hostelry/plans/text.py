@@ -4,6 +4,7 @@ searches, vocabulary statistics and near-duplicate descriptions."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,8 +90,11 @@ def postings(spark: SparkSession, base_dir: str, fields=ALL_FIELDS) -> DataFrame
 def write_postings(post: DataFrame, folder: str) -> str:
     """Write the term table partitioned by field and sorted by term inside each file."""
     n = int(post.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input in a separate pass; keep the postings for the second one.
+    post = post.persist(StorageLevel.MEMORY_AND_DISK)
     (post.repartitionByRange(n, "field", "term").sortWithinPartitions("field", "term", "doc_key", "elem", "pos")
      .write.mode("overwrite").partitionBy("field").parquet(folder))
+    post.unpersist()
     return folder
 
 
