@@ -28,16 +28,16 @@ ORDER = ("_t", "_id")
 
 def _latest_changes(contrib: Sequence[str]):
     cols = list(ORDER) + ["_valid"] + list(contrib)
+    out_cols = ["doc_key", "delta"] + list(contrib)
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         best = None
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            top = pdf.sort_values(cols, ascending=False, na_position="last").iloc[0]
-            cand = tuple(None if pd.isna(top[c]) else top[c] for c in cols)
-            if best is None or _greater(cand, best):
-                best = cand
+            arrays = [pdf[c].to_numpy() for c in cols]
+            for j in range(len(pdf)):
+                cand = tuple(_plain(a[j]) for a in arrays)
+                if best is None or _greater(cand, best):
+                    best = cand
         if best is None:
             return
         old = tuple(state.get) if state.exists else None
@@ -48,23 +48,27 @@ def _latest_changes(contrib: Sequence[str]):
             rows.append((key[0], -1) + tuple(old[3:]))
         if best[2]:
             rows.append((key[0], 1) + tuple(best[3:]))
-        state.update(tuple(_plain(v) for v in best))
+        state.update(best)
         if rows:
-            yield pd.DataFrame(rows, columns=["doc_key", "delta"] + list(contrib))
+            yield pd.DataFrame({c: [r[k] for r in rows] for k, c in enumerate(out_cols)})
 
     return step
 
 
 def _plain(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and v != v:
+        return None
+    if v is pd.NaT:
+        return None
     return v.item() if hasattr(v, "item") else v
 
 
 def _greater(a: tuple, b: tuple) -> bool:
     """Order by (received_at, id), then by the rest to break exact ties the same way every time."""
-    ka = tuple((x is not None, x if x is not None else 0) for x in a[:2])
-    kb = tuple((x is not None, x if x is not None else 0) for x in b[:2])
-    if ka != kb:
-        return ka > kb
+    if a[:2] != b[:2]:
+        return a[:2] > b[:2]
     return repr(a[2:]) > repr(b[2:])
 
 
