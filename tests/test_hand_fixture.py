@@ -72,3 +72,16 @@ def test_phrase_needs_order_and_no_gap(spark, hotel):
     assert keys == {"r" + f"{i:031d}" for i in (1, 3, 5)}
     none = text.phrase_match(spark, hotel, "description", "и в на").count()
     assert none == 0
+
+
+def test_phrase_never_spans_two_list_elements(spark):
+    from tests.fixtures import T0, card, rooms_rows
+
+    def reg(i, services):
+        return (f"s{i:031d}", "client", i, (i, card(i), "01/01/2020", 1, services, 1), T0)
+
+    rows = [reg(1, ["Поздний выезд"]), reg(2, ["поздний", "выезд"]), reg(3, ["Парковка", "ПОЗДНИЙ  ВЫЕЗД"]),
+            reg(4, None), reg(5, ["выезд поздний"])]
+    folder = write_hotel(spark, tempfile.mkdtemp(prefix="services-"), registrations=rows, rooms=rooms_rows())
+    got = {r["doc_key"] for r in text.phrase_match(spark, folder, "services", "поздний выезд").collect()}
+    assert got == {f"s{1:031d}", f"s{3:031d}"}
