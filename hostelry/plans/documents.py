@@ -23,9 +23,14 @@ def upload_envelopes(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Dat
     return parse_uploads(read_table(spark, base_dir, UPLOADS))
 
 
-def json_array_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per envelope of every uploaded file (arrays or JSON Lines); unreadable files yield nothing."""
-    env, _ = upload_envelopes(spark, base_dir)
+def json_array_source(spark: SparkSession, base_dir: str, report_folder: str | None = None) -> DataFrame:
+    """One row per envelope of every uploaded file (arrays or JSON Lines).
+
+    Unreadable files yield no rows; their file_id and received_at are
+    written to ``report_folder`` (a new folder by default).
+    """
+    env, bad = upload_envelopes(spark, base_dir)
+    bad.write.mode("overwrite").parquet(report_folder or work_folder(spark, "unreadable-uploads"))
     return env.select("file_id", "received_at", "pos", "doc_key", "doc_type",
                       F.when(F.col("id_text").rlike(r"^-?[0-9]+$"), F.col("id_text").try_cast("bigint")).alias("id"))
 
