@@ -13,7 +13,8 @@ from hostelry.plans.common import CURRENT_TABLES_SQL, registrations
 from hostelry.session import checkpoint_root, work_folder
 from hostelry.sources import json_files
 from hostelry.sources.tables import CATEGORIES, REGISTRATIONS, UPLOADS, read_table
-from hostelry.sources.uploads import parse_uploads, typed_clients, typed_rooms
+from hostelry.sources.uploads import (envelopes_of, parse_uploads, typed_clients, typed_rooms, unreadable_of,
+                                      upload_elements)
 
 FILE_ORDER = ("received_at", "file_id", "pos")
 DEFAULT_CUTOFF = "2021-01-01T00:00:00Z"
@@ -48,10 +49,10 @@ def load_collections(files: DataFrame) -> dict[str, DataFrame]:
     order; a later document replaces the stored one whole; a rejected
     document replaces nothing.
     """
-    env, bad = parse_uploads(files)
     # Parse the payloads once: the collections and the quarantine all read this copy.
     checkpoint_root(files.sparkSession)
-    env = env.checkpoint(eager=True)
+    staged = upload_elements(files).checkpoint(eager=True)
+    env, bad = envelopes_of(staged), unreadable_of(staged)
     clients = typed_clients(env)
     rooms = typed_rooms(env)
     keep_c = clients.where(F.col("reject").isNull() & F.col("doc_key").isNotNull()).drop("reject")
