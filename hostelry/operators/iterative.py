@@ -63,8 +63,11 @@ def bipartite_pagerank(weights: DataFrame, damping: float = 0.85, tolerance: flo
     n_r = wr.count()
     n = n_c + n_r
     base = (1.0 - damping) / n
-    clients = _cut(wc.select("client_id", F.lit(1.0 / n).alias("rank")))
-    rooms = _cut(wr.select("room_id", F.lit(1.0 / n).alias("rank")))
+    # Start near the fixed point: without teleports an undirected walk settles in proportion to
+    # vertex weight, so mix that with the uniform teleport share.
+    total = 2.0 * (w.agg(F.sum("weight")).first()[0] or 1.0)
+    clients = _cut(wc.select("client_id", (F.lit(base) + F.lit(damping) * F.col("_wc") / F.lit(total)).alias("rank")))
+    rooms = _cut(wr.select("room_id", (F.lit(base) + F.lit(damping) * F.col("_wr") / F.lit(total)).alias("rank")))
     for _ in range(max_blocks):
         c0 = clients.withColumnRenamed("rank", "_c0")
         r0 = rooms.withColumnRenamed("rank", "_r0")
