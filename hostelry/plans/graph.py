@@ -17,11 +17,13 @@ from hostelry.plans.common import CURRENT_TABLES_SQL, registrations, rooms
 from hostelry.session import work_folder
 
 EDGE_FIELDS = ("client_id", "card", "arrival_text", "nights", "room_id")
+# Jobs that only price edges need no card: the reduction then shuffles far less.
+COST_FIELDS = ("client_id", "nights", "room_id")
 
 
-def edges_and_rooms(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def edges_and_rooms(spark: SparkSession, base_dir: str, fields=EDGE_FIELDS) -> tuple[DataFrame, DataFrame]:
     m = rooms(spark, base_dir)
-    return ops.stay_edges(registrations(spark, base_dir, EDGE_FIELDS), m), m
+    return ops.stay_edges(registrations(spark, base_dir, fields), m), m
 
 
 def graph_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -107,7 +109,7 @@ FROM edges e JOIN cv USING (client_id)
 
 def stay_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price of each stay edge: nights x daily price, 64-bit, null when either is null."""
-    edges, _ = edges_and_rooms(spark, base_dir)
+    edges, _ = edges_and_rooms(spark, base_dir, COST_FIELDS)
     return edges.select("doc_key", ops.stay_cost("duration", "cost").alias("stay_cost"))
 
 
@@ -118,7 +120,7 @@ SELECT doc_key, CAST(duration AS BIGINT) * CAST(cost AS BIGINT) AS stay_cost FRO
 
 def client_total_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total spend per guest over its stay edges."""
-    edges, _ = edges_and_rooms(spark, base_dir)
+    edges, _ = edges_and_rooms(spark, base_dir, COST_FIELDS)
     return ops.total_cost(edges)
 
 
@@ -153,7 +155,7 @@ def guest_spend_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     Row numbers come from a range-partitioned numbering, not a one-task
     window; the rank of a tie group is its smallest row number.
     """
-    edges, _ = edges_and_rooms(spark, base_dir)
+    edges, _ = edges_and_rooms(spark, base_dir, COST_FIELDS)
     totals = ops.total_cost(edges)
     numbered = with_row_number(totals, [F.desc("total_cost"), F.asc("client_id")], "row_number", 1)
     first = numbered.groupBy("total_cost").agg(F.min("row_number").alias("rank"))
