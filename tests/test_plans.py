@@ -6,11 +6,16 @@ import os
 
 import pytest
 
-from hostelry.plans import buckets, graph, reports, stays, text
-
-BATCH_JOBS = [stays.stays_per_room, stays.stay_derive, buckets.rooms_by_arrival_year, buckets.terms_top,
-              graph.top_spender, graph.client_total_cost, reports.room_occupancy_by_day, reports.guest_stay_history,
-              text.term_document_frequency]
+from hostelry.plans import analytics, buckets, graph, reports, stays, text
+
+BATCH_JOBS = [stays.stays_per_room, stays.stay_derive, stays.booking_collisions, buckets.rooms_by_arrival_year,
+              buckets.terms_top, buckets.date_histogram, graph.top_spender, graph.client_total_cost,
+              graph.graph_one_hop, reports.room_occupancy_by_day, reports.overbooked_rooms,
+              reports.guest_stay_history, reports.repeat_guest_share, reports.card_validation_report,
+              reports.service_pairs, reports.services_by_price_band, reports.occupancy_rate_by_month,
+              reports.guest_identity_match, reports.top_rooms_by_revenue_per_year, text.term_document_frequency,
+              text.luxury_room_count, text.batch_phrase_search, text.description_near_duplicates,
+              analytics.co_stay_guests, analytics.approx_nights_quantiles]
 
 
 def _plan(df) -> str:
