@@ -85,3 +85,14 @@ def test_phrase_never_spans_two_list_elements(spark):
     folder = write_hotel(spark, tempfile.mkdtemp(prefix="services-"), registrations=rows, rooms=rooms_rows())
     got = {r["doc_key"] for r in text.phrase_match(spark, folder, "services", "поздний выезд").collect()}
     assert got == {f"s{1:031d}", f"s{3:031d}"}
+
+
+def test_csv_keeps_commas_quotes_and_line_breaks(spark, hotel):
+    from hostelry.plans import documents, exports
+
+    good, _ = documents.clients_table(spark, hotel)
+    expected = sorted(map(tuple, good.collect()), key=repr)
+    # The card is JSON text: its line break is the escape \n, its quotes are escaped.
+    assert any('\\"' in r[1] and "\\n" in r[1] and "," in r[1] for r in expected)
+    assert sorted(map(tuple, exports.csv_parallel_sink(spark, hotel).collect()), key=repr) == expected
+    assert sorted(map(tuple, exports.csv_inferred_source(spark, hotel).collect()), key=repr) == expected

@@ -75,3 +75,19 @@ def test_single_file_export_has_one_file(spark, data_root):
     assert lines[0] == "id,client_id,room_id,check_in,check_out"
     ids = [int(x.split(",")[0]) for x in lines[1:]]
     assert ids == sorted(ids) == list(range(len(ids)))
+
+
+def test_csv_files_keep_raw_text(spark, tmp_path):
+    from hostelry.sources import csv_files
+
+    # Made-up values: commas, quotes, raw line breaks, Cyrillic, an empty string and a null.
+    rows = [(1, 'ул. "Тихая", д. 1,\nкв. 2'), (2, ""), (3, None), (4, "  пробелы  "), (5, "\\N-like text")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    path = str(tmp_path / "raw")
+    csv_files.write_parallel(df, path)
+    back = csv_files.read_with_schema(spark, path, "id int, text string")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    one = str(tmp_path / "one")
+    csv_files.write_single_file(df, one, "id")
+    assert sorted(map(tuple, csv_files.read_with_schema(spark, one, "id int, text string").collect()),
+                  key=repr) == sorted(rows, key=repr)
