@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +89,7 @@ class Pieces:
         self.scores[self.byte_ids] = min(scores) - BYTE_PENALTY
         for b, i in enumerate(byte_ids):
             raw[i] = bytes([b])
+        self.is_byte = np.isin(np.arange(len(raw)), self.byte_ids)
         self.bytes = np.frombuffer(b"".join(raw), np.uint8)
         self.lengths = np.array([len(p) for p in raw], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -136,7 +139,7 @@ class Pieces:
         begin = np.cumsum(size) - size
         ids = self._ends(text, np.repeat(begin + size, size))
         best = np.zeros(len(text) + 1, np.float32)
-        taken = np.zeros(len(text) + 1, np.int64)
+        taken = np.zeros(len(text) + 1, np.int16)
         order = np.argsort(-size, kind="stable")
         first, longest_first = begin[order], -size[order]
         back = np.arange(self.longest)
@@ -149,8 +152,7 @@ class Pieces:
             total += np.where(before == start[:, None], 0, best[before])
             choice = total.argmax(axis=1)
             rows = np.arange(len(start))
-            self_best = total[rows, choice]
-            best[start + n] = self_best
+            best[start + n] = total[rows, choice]
             taken[start + n] = choice + 1
         ends = np.zeros(len(text) + 1, bool)
         place, floor = (begin + size)[size > 0], begin[size > 0]
@@ -165,12 +167,12 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts in a row, and how many each text has."""
-        known: dict[str, int] = {}
+        known: defaultdict[str, int] = defaultdict(count().__next__)
         which, parts_of = [], []
         for text in texts:
             whole = f" {text}" if text else ""
             parts = [whole] * bool(text) if self.inner_blanks else _PART.findall(whole)
-            which.extend([known.setdefault(p, len(known)) for p in parts])
+            which.extend(map(known.__getitem__, parts))
             parts_of.append(len(parts))
         ids, counts = self.split([p.encode("utf-8", "replace") for p in known])
         which = np.array(which, np.int64)
@@ -206,10 +208,10 @@ def encode_texts(docs: DataFrame, model_path: str, keep: list[str], text: str =
     def encode(texts: list[str]) -> list:
         pieces = model.value
         made = []
-        for i in range(0, len(texts), 200):
-            part = texts[i : i + 200]
+        for i in range(0, len(texts), 500):
+            part = texts[i : i + 500]
             ids, counts = pieces.encode(part)
-            raw = np.concatenate([[0], np.cumsum(np.isin(ids, pieces.byte_ids))])
+            raw = np.concatenate([[0], np.cumsum(pieces.is_byte[ids])])
             ends = np.concatenate([[0], np.cumsum(counts)])
             same = [a == b for a, b in zip(pieces.decode(ids, counts), part, strict=True)]
             made.append((ids, counts, np.diff(raw[ends]), same))
