@@ -27,8 +27,8 @@ from hostelry.session import work_folder
 
 #: Payloads from this size on are stored once; later copies refer to them.
 LEAST_SHARED = 1000
-SHARD_BYTES = 256 * 2**20
-FILE_BYTES = 64 * 2**20
+SHARD_BYTES = 64 * 2**20
+FILE_BYTES = 256 * 2**20
 #: Id ranges that are weighed to find the shards' bounds.
 CELLS = 16_384
 #: Pages carry no time of their own, and the time of writing would change the files.

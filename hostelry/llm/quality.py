@@ -68,7 +68,7 @@ def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
             prior = (weight.sum() + 1) / (counts.sum() + 2)
             logs.append(np.log(prior) + np.einsum("prv,rv->p", vote, np.log(chance)))
         new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
-        if np.abs(new - good).max() < 1e-6:
+        if np.abs(new - good).max(initial=0) < 1e-6:
             break
         good = new
     return good
