@@ -22,12 +22,14 @@ def _col(c) -> Column:
 
 def parse_day_first(c) -> Column:
     """Text such as ``5/3/2021`` or `` 05/03/2021 `` -> date; anything else -> null."""
-    return F.try_to_date(F.trim(_col(c)), DAY_FIRST)
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, DAY_FIRST))
 
 
 def parse_iso(c) -> Column:
     """Text such as ``1985-12-27`` -> date; anything else -> null."""
-    return F.try_to_date(F.trim(_col(c)), ISO)
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, ISO))
 
 
 def format_day_first(c) -> Column:

@@ -20,7 +20,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(edges: DataFrame, max_blocks: int = 250) -> tuple[DataFrame, DataFrame]:
+def bipartite_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Connected components of a bipartite graph given as (client_id, room_id) edges.
 
     Returns (clients, rooms) with ``component`` = the smallest client id in
@@ -30,7 +30,7 @@ def bipartite_components(edges: DataFrame, max_blocks: int = 250) -> tuple[DataF
     """
     e = _cut(edges.select("client_id", "room_id").distinct())
     clients = _cut(e.select("client_id").distinct().withColumn("component", F.col("client_id")))
-    for _ in range(max_blocks):
+    while True:
         start = clients.withColumnRenamed("component", "_start")
         for _ in range(BLOCK):
             rooms = e.join(clients, "client_id").groupBy("room_id").agg(F.min("component").alias("component"))
@@ -42,8 +42,7 @@ def bipartite_components(edges: DataFrame, max_blocks: int = 250) -> tuple[DataF
     return clients, rooms
 
 
-def bipartite_pagerank(weights: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
-                       max_blocks: int = 200) -> tuple[DataFrame, DataFrame]:
+def bipartite_pagerank(weights: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> tuple[DataFrame, DataFrame]:
     """PageRank on an undirected bipartite graph with edge weights (client_id, room_id, weight).
 
     r(v) = (1 - d)/V + d * sum over neighbours u of r(u) * w(u, v) / W(u), with
@@ -68,7 +67,7 @@ def bipartite_pagerank(weights: DataFrame, damping: float = 0.85, tolerance: flo
     total = 2.0 * (w.agg(F.sum("weight")).first()[0] or 1.0)
     clients = _cut(wc.select("client_id", (F.lit(base) + F.lit(damping) * F.col("_wc") / F.lit(total)).alias("rank")))
     rooms = _cut(wr.select("room_id", (F.lit(base) + F.lit(damping) * F.col("_wr") / F.lit(total)).alias("rank")))
-    for _ in range(max_blocks):
+    while True:
         c0 = clients.withColumnRenamed("rank", "_c0")
         r0 = rooms.withColumnRenamed("rank", "_r0")
         for _ in range(RANK_BLOCK):
@@ -76,7 +75,10 @@ def bipartite_pagerank(weights: DataFrame, damping: float = 0.85, tolerance: flo
                 (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p_cr"))).alias("rank"))
             clients = t.join(rooms, "room_id").groupBy("client_id").agg(
                 (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p_rc"))).alias("rank"))
-        clients, rooms = _cut(clients), _cut(rooms)
+        # The last step to the clients starts from the saved rooms, so the block runs once.
+        rooms = _cut(rooms)
+        clients = _cut(t.join(rooms, "room_id").groupBy("client_id").agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p_rc"))).alias("rank")))
         dc = clients.join(c0, "client_id").agg(F.max(F.abs(F.col("rank") - F.col("_c0")))).first()[0]
         dr = rooms.join(r0, "room_id").agg(F.max(F.abs(F.col("rank") - F.col("_r0")))).first()[0]
         if max(dc or 0.0, dr or 0.0) < tolerance * RANK_BLOCK:

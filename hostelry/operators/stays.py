@@ -2,10 +2,9 @@
 
 A stay is a registration whose room exists, with an arrival date, a number
 of nights and a room: check-in on arrival, check-out ``nights`` days later.
-The join to rooms is a plain equi-join: Spark broadcasts the room side when
-its measured size is small and otherwise shuffles both sides; adaptive
-execution splits the hot room (a shared dormitory can hold a tenth of all
-registrations).
+Spark broadcasts the room side of the join when its measured size is small and
+otherwise shuffles both sides; adaptive execution then splits the hot room (a
+shared dormitory can hold a tenth of all registrations).
 """
 
 from __future__ import annotations
@@ -19,7 +18,9 @@ from hostelry.operators.ordering import with_row_number
 
 def join_rooms(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
     """Registrations with a non-null room id that names a room, plus the room's price."""
-    r = rooms.select("room_id", "cost_per_day")
+    # Spark splits a hot key only where both sides are shuffled for the join itself.  The rooms come from an
+    # aggregate that has them in place already, so they are dealt out evenly first; there are few of them.
+    r = rooms.select("room_id", "cost_per_day").hint("rebalance")
     return registrations.where(F.col("room_id").isNotNull()).join(r, "room_id", "inner")
 
 
@@ -38,9 +39,10 @@ def number_stays(stays: DataFrame, name: str = "stay_id") -> DataFrame:
     return with_row_number(stays, [F.col("id").asc(), F.col("doc_key").asc()], name=name, start=0)
 
 
-def count_per_room(stays: DataFrame) -> DataFrame:
-    """Stays per room; rooms without stays do not appear."""
-    return stays.groupBy("room_id").agg(F.count(F.lit(1)).alias("total_stayed"))
+def count_per_room(registrations: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Stays per existing room; rooms without stays do not appear.  Registrations are counted before they meet the rooms."""
+    stays = registrations.where("arrival is not null and nights is not null and room_id is not null")
+    return stays.groupBy("room_id").agg(F.count(F.lit(1)).alias("total_stayed")).join(rooms.select("room_id"), "room_id", "left_semi")
 
 
 def booking_collisions(registrations: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from hostelry.plans.common import CURRENT_TABLES_SQL, registrations
 from hostelry.session import checkpoint_root, work_folder
 from hostelry.sources import json_files
 from hostelry.sources.tables import CATEGORIES, REGISTRATIONS, UPLOADS, read_table
-from hostelry.sources.uploads import (envelopes_of, parse_uploads, typed_clients, typed_rooms, unreadable_of,
-                                      upload_elements)
+from hostelry.sources.uploads import (envelopes_of, parse_uploads, typed_clients, typed_rooms, unplaced_documents,
+                                      unreadable_of, upload_elements)
 
 FILE_ORDER = ("received_at", "file_id", "pos")
 DEFAULT_CUTOFF = "2021-01-01T00:00:00Z"
@@ -42,6 +42,13 @@ def unreadable_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return bad
 
 
+def rejected_of(envelopes: DataFrame, clients: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Every document that is stored nowhere, once, with the first reason: its key or type, or a value that does not convert."""
+    columns = ["file_id", "received_at", "pos", "doc_key", "reject"]
+    invalid = [df.where(F.col("reject").isNotNull() & F.col("doc_key").isNotNull()).select(columns) for df in (clients, rooms)]
+    return invalid[0].unionByName(invalid[1]).unionByName(unplaced_documents(envelopes))
+
+
 def load_collections(files: DataFrame) -> dict[str, DataFrame]:
     """clients, rooms (one per doc_key, latest by file order) and rejects of a set of uploads.
 
@@ -59,9 +66,7 @@ def load_collections(files: DataFrame) -> dict[str, DataFrame]:
     keep_r = rooms.where(F.col("reject").isNull() & F.col("doc_key").isNotNull()).drop("reject")
     client_coll = latest_per_key(keep_c, ["doc_key"], FILE_ORDER)
     room_coll = latest_per_key(keep_r, ["doc_key"], FILE_ORDER)
-    rejected = (clients.where(F.col("reject").isNotNull()).select("file_id", "received_at", "pos", "doc_key", "reject")
-                .unionByName(rooms.where(F.col("reject").isNotNull())
-                             .select("file_id", "received_at", "pos", "doc_key", "reject")))
+    rejected = rejected_of(env, clients, rooms)
     unreadable = bad.select("file_id", "received_at", F.lit(None).cast("int").alias("pos"),
                             F.lit(None).cast("string").alias("doc_key"), F.lit("unreadable").alias("reject"))
     quarantine = unreadable.unionByName(rejected).withColumnRenamed("reject", "reason")

@@ -54,7 +54,8 @@ def stay_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CELL = ("season", "band", "service_bucket", "returning")
-MIN_CELL = 50
+#: How many stays' weight the overall median has in a cell's prediction.
+PRIOR_STAYS = 50
 
 
 def _cells(df: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def stay_length_model(spark: SparkSession, base_dir: str, folder: str | None = N
     median = train.agg(F.percentile("label", 0.5).alias("m")).first()["m"]
     table = train.groupBy(*CELL).agg(F.percentile("label", 0.5).alias("cell_median"),
                                      F.count(F.lit(1)).alias("cell_stays"))
-    table = table.where(F.col("cell_stays") >= MIN_CELL)
+    blended = (F.col("cell_stays") * F.col("cell_median") + F.lit(PRIOR_STAYS * float(median or 0))) / (F.col("cell_stays") + PRIOR_STAYS)
+    table = table.withColumn("cell_median", blended)
     target = folder or work_folder(spark, "stay-length-model")
     table.withColumn("overall_median", F.lit(median)).write.mode("overwrite").parquet(f"{target}/model")
     model = spark.read.parquet(f"{target}/model").select(*CELL, "cell_median")

@@ -124,7 +124,7 @@ def card_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "issue_date_invalid": c["issue_date"].isNotNull() & issue.isNull(),
         "issue_before_birth": issue < birth,
         "issue_after_arrival": issue > F.col("arrival"),
-        "division_code_invalid": c["division_code"].isNotNull() & ~c["division_code"].rlike(r"^[0-9]{4}-[0-9]{4}$"),
+        "division_code_invalid": c["division_code"].isNotNull() & ~c["division_code"].rlike(r"\A[0-9]{4}-[0-9]{4}\z"),
         "document_number_invalid": c["document_number"].isNotNull() & ~c["document_number"].between(1000, 9999),
     }
     flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
@@ -297,6 +297,56 @@ def occupancy_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("rate", F.col("occupied") / F.col("available"))
 
 
+def revenue_by_hotel_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel (room id div 10000) and month: nights sold and their revenue, months without sales included.
+
+    A stay sells each of its nights in the month it falls in.  A room without a price adds nights but no revenue.
+    """
+    sold = occ.stay_nights(stays(spark, base_dir), ("room_id", "cost_per_day"))
+    by_month = sold.groupBy((F.col("room_id") / 10000).cast("long").alias("hotel"), F.trunc("night", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("nights"), F.sum(F.col("cost_per_day").cast("long")).alias("revenue"))
+    span = F.broadcast(by_month.agg(F.min("month").alias("first"), F.max("month").alias("last")))  # one row
+    hotels = rooms(spark, base_dir).select((F.col("room_id") / 10000).cast("long").alias("hotel")).distinct()
+    months = F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
+    grid = hotels.join(span.where("first is not null")).select("hotel", months)
+    return grid.join(by_month, ["hotel", "month"], "left").select(
+        "hotel", "month", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("nights", "revenue")])
+
+
+REVENUE_BY_HOTEL_MONTH_SQL = CURRENT_TABLES_SQL + """
+, n AS (SELECT room_id, cost_per_day,
+               CAST(unnest(generate_series(check_in, check_out - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS night
+        FROM stays WHERE nights > 0),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(night)), date_trunc('month', max(night)),
+                                         INTERVAL 1 MONTH)) AS DATE) AS month FROM n),
+s AS (SELECT room_id // 10000 AS hotel, CAST(date_trunc('month', night) AS DATE) AS month, count(*) AS nights,
+             sum(cost_per_day) AS revenue FROM n GROUP BY 1, 2)
+SELECT h.hotel, m.month, coalesce(s.nights, 0) AS nights, coalesce(s.revenue, 0) AS revenue
+FROM (SELECT DISTINCT room_id // 10000 AS hotel FROM rooms) h CROSS JOIN m LEFT JOIN s ON s.hotel = h.hotel AND s.month = m.month
+"""
+
+
+def guest_churn_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per check-in year: guests, those of them with no stay in a later year, and their share."""
+    s = stays(spark, base_dir).where(F.col("client_id").isNotNull())
+    years = s.select("client_id", F.year("check_in").alias("year")).distinct()
+    last = years.groupBy("client_id").agg(F.max("year").alias("year"))
+    churned = last.groupBy("year").agg(F.count(F.lit(1)).alias("churned"))
+    guests = years.groupBy("year").agg(F.count(F.lit(1)).alias("guests"))
+    return guests.join(churned, "year", "left").select(
+        F.col("year").cast("int").alias("year"), "guests", F.coalesce("churned", F.lit(0)).cast("long").alias("churned"),
+        (F.coalesce("churned", F.lit(0)) / F.col("guests")).alias("share"))
+
+
+GUEST_CHURN_BY_YEAR_SQL = CURRENT_TABLES_SQL + """
+, y AS (SELECT DISTINCT client_id, year(check_in) AS year FROM stays WHERE client_id IS NOT NULL),
+l AS (SELECT client_id, max(year) AS last_year FROM y GROUP BY client_id)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS guests, count(*) FILTER (WHERE last_year = year) AS churned,
+       count(*) FILTER (WHERE last_year = year) / count(*) AS share
+FROM y JOIN l USING (client_id) GROUP BY year
+"""
+
+
 OCCUPANCY_RATE_BY_MONTH_SQL = CURRENT_TABLES_SQL + """
 , n AS (SELECT DISTINCT room_id,
                CAST(unnest(generate_series(check_in, check_out - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS night

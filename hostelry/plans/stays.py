@@ -45,7 +45,7 @@ SELECT doc_key, row_number() OVER (ORDER BY id, doc_key) - 1 AS stay_id FROM sta
 
 def stays_per_room(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of stays per room; rooms without stays do not appear."""
-    return ops.count_per_room(stays(spark, base_dir)).select("room_id", F.col("total_stayed").cast("long"))
+    return ops.count_per_room(registrations(spark, base_dir), rooms(spark, base_dir)).select("room_id", F.col("total_stayed").cast("long"))
 
 
 STAYS_PER_ROOM_SQL = CURRENT_TABLES_SQL + "SELECT room_id, count(*) AS total_stayed FROM stays GROUP BY room_id"

@@ -92,7 +92,7 @@ def write_postings(post: DataFrame, folder: str) -> str:
     n = int(post.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input in a separate pass; keep the postings for the second one.
     post = post.persist(StorageLevel.MEMORY_AND_DISK)
-    (post.repartitionByRange(n, "field", "term").sortWithinPartitions("field", "term", "doc_key", "elem", "pos")
+    (post.repartitionByRange(n, "field", "term", "doc_key").sortWithinPartitions("field", "term", "doc_key", "elem", "pos")
      .write.mode("overwrite").partitionBy("field").parquet(folder))
     post.unpersist()
     return folder
@@ -104,6 +104,11 @@ def text_postings(spark: SparkSession, base_dir: str, folder: str | None = None)
     return spark.read.parquet(target).select("doc_key", "field", "elem", "pos", "term")
 
 
+def phrase_terms(spark: SparkSession, phrase: str) -> list[tuple[int, str]]:
+    """The terms of a phrase with their offsets, fetched: a phrase has a few words."""
+    return sorted((r["qpos"], r["term"]) for r in phrase_query(spark, phrase).collect())
+
+
 def phrase_query(spark: SparkSession, phrase: str) -> DataFrame:
     """qpos, term of one phrase, analyzed like the texts."""
     p = spark.createDataFrame([(phrase,)], "phrase string")
@@ -114,33 +119,28 @@ def phrase_match(spark: SparkSession, base_dir: str, field: str = "description",
                  phrase: str = LUXURY_PHRASE) -> DataFrame:
     """doc_key of every document whose ``field`` holds ``phrase`` in order with no gaps."""
     post = postings(spark, base_dir, (field,))
-    q = phrase_query(spark, phrase).withColumn("_q", F.lit(0))
-    return ops.match_phrases(post, q, ["_q"]).select("doc_key").distinct()
+    return ops.match_phrase(post, phrase_terms(spark, phrase)).select("doc_key").distinct()
 
 
 def phrase_top_hits(spark: SparkSession, base_dir: str, field: str = "description",
                     phrase: str = LUXURY_PHRASE) -> DataFrame:
     """The ten best documents for ``phrase`` in ``field`` by BM25: doc_key, score, rank."""
-    post = postings(spark, base_dir, (field,))
-    q = phrase_query(spark, phrase).withColumn("_q", F.lit(0))
-    occ = ops.match_phrases(post, q, ["_q"])
-    return ops.bm25_top(post, occ, q, "doc_key", 10)
+    post, terms = postings(spark, base_dir, (field,)), phrase_terms(spark, phrase)
+    return ops.bm25_top(post, ops.match_phrase(post, terms), terms, "doc_key", 10)
 
 
 def luxury_room_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of rooms whose description holds 'Мы рады предложить' after analysis."""
     post = room_terms(spark, base_dir).withColumn("elem", F.lit(0))
-    q = phrase_query(spark, LUXURY_PHRASE).withColumn("_q", F.lit(0))
-    hits = ops.match_phrases(post, q, ["_q"], key="room_id")
+    hits = ops.match_phrase(post, phrase_terms(spark, LUXURY_PHRASE), "room_id")
     return hits.agg(F.countDistinct("room_id").alias("luxury_rooms"))
 
 
 def luxury_room_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten best rooms for 'Мы рады предложить' by BM25: room_id, score, rank."""
     post = room_terms(spark, base_dir).withColumn("elem", F.lit(0))
-    q = phrase_query(spark, LUXURY_PHRASE).withColumn("_q", F.lit(0))
-    occ = ops.match_phrases(post, q, ["_q"], key="room_id")
-    return ops.bm25_top(post, occ, q, "room_id", 10)
+    terms = phrase_terms(spark, LUXURY_PHRASE)
+    return ops.bm25_top(post, ops.match_phrase(post, terms, "room_id"), terms, "room_id", 10)
 
 
 def batch_phrase_search(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,7 +177,5 @@ def search_term_table(spark: SparkSession, table: str, field: str, phrase: str)
     by term, so the scan keeps one field's files and pushes ``term IN (...)``
     down to Parquet row groups; only the postings of the phrase's terms are read.
     """
-    q = phrase_query(spark, phrase).withColumn("_q", F.lit(0))
-    terms = [r["term"] for r in q.select("term").distinct().collect()]
-    post = spark.read.parquet(table).where((F.col("field") == field) & F.col("term").isin(terms))
-    return ops.match_phrases(post, q, ["_q"]).select("doc_key").distinct()
+    post = spark.read.parquet(table).where(F.col("field") == field)
+    return ops.match_phrase(post, phrase_terms(spark, phrase)).select("doc_key").distinct()
