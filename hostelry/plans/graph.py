@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostelry.operators import graph as ops
+from hostelry.operators.collections import current_registrations
 from hostelry.operators.ordering import with_row_number
 from hostelry.plans.common import CURRENT_TABLES_SQL, registrations, rooms
 from hostelry.session import work_folder
+from hostelry.sources.tables import REGISTRATIONS, read_table
 
 EDGE_FIELDS = ("client_id", "card", "arrival_text", "nights", "room_id")
 # Jobs that only price edges need no card: the reduction then shuffles far less.
@@ -132,10 +134,15 @@ FROM edges GROUP BY client_id
 
 def top_spender(spark: SparkSession, base_dir: str) -> DataFrame:
     """The guest with the highest total spend (ties to the smallest id), with card names and birth date."""
-    edges, _ = edges_and_rooms(spark, base_dir)
-    best = ops.total_cost(edges).orderBy(F.desc("total_cost"), F.asc("client_id")).limit(1)
-    v = ops.client_vertices(edges).select("client_id", "last_name", "given_names", "birth_date")
-    return best.join(v, "client_id").select("client_id", "total_cost", "last_name", "given_names", "birth_date")
+    edges, _ = edges_and_rooms(spark, base_dir, COST_FIELDS)
+    first = edges.groupBy("client_id").agg(F.min(F.struct("id", "doc_key")).alias("first"))
+    best = ops.total_cost(edges).join(first, "client_id").orderBy(F.desc("total_cost"), F.asc("client_id")).limit(1)
+    # Only the winner's card is read: its document key, a single value, filters the scan.
+    key = [r["first"]["doc_key"] for r in best.collect()]
+    stored = read_table(spark, base_dir, REGISTRATIONS).where(F.col("doc_key").isin(key))
+    card = current_registrations(stored, ("client_id", "card"))
+    return best.select("client_id", "total_cost").join(card, "client_id").select(
+        "client_id", "total_cost", *[F.col("card")[c].alias(c) for c in ("last_name", "given_names", "birth_date")])
 
 
 TOP_SPENDER_SQL = CURRENT_TABLES_SQL + """

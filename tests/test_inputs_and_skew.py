@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hostelry.functions.dates import parse_day_first, parse_iso
 from hostelry.operators.stays import join_rooms
-from hostelry.plans import documents, reports, streams, text
+from hostelry.plans import documents, exports, reports, streams, text
 from hostelry.plans.common import registrations, rooms
 from hostelry.sources.uploads import upload_elements
 from tests.helpers import assert_same_rows
@@ -100,3 +100,13 @@ def test_phrase_searches_agree_with_the_term_table(spark, sf_tiny):
                                       (reports.guest_churn_by_year, reports.GUEST_CHURN_BY_YEAR_SQL)])
 def test_hotel_reports(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sf_small, sql)
+
+
+def test_exports_replace_the_tables_in_a_folder(spark, sf_tiny, tmp_path):
+    folder = str(tmp_path / "export")
+    first = sorted(map(tuple, exports.export_hotel_tables(spark, sf_tiny, folder).collect()))
+    again = sorted(map(tuple, exports.export_hotel_tables(spark, sf_tiny, folder).collect()))
+    typed = spark.read.parquet(f"{folder}/typed/stayed")
+    assert first == again == sorted(map(tuple, typed.collect())) and first
+    assert dict(typed.dtypes)["check_in"] == "date"
+    assert [len(os.listdir(f"{folder}/{kind}")) for kind in ("typed", "shared", "local")] == [3, 3, 3]
