@@ -115,21 +115,29 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                           F.octet_length(body).cast("long").alias("payload_bytes"), F.sha1(body.cast("binary")).alias("digest"))
     copies = materialize(source.where(F.col("payload_bytes") >= LEAST_SHARED).groupBy("digest")
                          .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    linked = _shards(source).join(copies, "digest", "left").withColumn(
-        "refers_to", F.when(F.col("page_id") < F.col("first"), F.col("first")))
-    dealt = linked.select("shard", "page_id", "url", "html", "digest", "refers_to").repartition("shard").sortWithinPartitions(
-        "shard", "page_id", "url", "digest")
+    placed = _shards(source)
+    # Pages are shuffled once, to their shard.  What their copies refer to comes along as rows without a page, sorted first.
+    links = placed.where(F.col("payload_bytes") >= LEAST_SHARED).select("shard", "digest").distinct().join(copies, "digest")
+    none = F.lit(None).cast("string")
+    rows = placed.select("shard", F.lit(True).alias("is_page"), "page_id", "url", "html", "digest").unionByName(
+        links.select("shard", F.lit(False).alias("is_page"), F.col("first").alias("page_id"), none.alias("url"), none.alias("html"), "digest"))
+    dealt = rows.repartition("shard").sortWithinPartitions("shard", "is_page", "page_id", "url", "digest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, shard, number, done = None, None, 0, []
+        file, shard, number, done, stored = None, None, 0, [], {}
         for batch in batches:
-            columns = [c.to_pylist() for c in batch.columns[:3]] + [batch.column(3)] + [c.to_pylist() for c in batch.columns[4:]]
-            for at, page, uri, text, digest, refers_to in zip(*columns, strict=True):
+            columns = [c.to_pylist() for c in batch.columns[:4]] + [batch.column(4), batch.column(5).to_pylist()]
+            for at, is_page, page, uri, text, digest in zip(*columns, strict=True):
                 if file and (at != shard or file.size >= FILE_BYTES):
                     done.append(file.close())
                     file, number = None, number + 1
                 if at != shard:
-                    shard, number = at, 0
+                    shard, number, stored = at, 0, {}
+                if not is_page:
+                    stored[digest] = page
+                    continue
+                first = stored.get(digest)
+                refers_to = first if None not in (first, page) and page < first else None
                 file = file or _File(folder, shard, number)
                 file.add(warc_record(page, uri, text.as_py().encode("utf-8", "replace"), digest, refers_to))
         if file:
