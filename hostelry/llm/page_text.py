@@ -21,6 +21,9 @@ from hostelry.llm.common import map_texts, materialize, read_table
 LEAST_PAGES = 3
 LEAST_SHARE = 0.02
 
+#: Templates with at most so many elements (8 bytes each) go to every executor; more are joined by host.
+BROADCAST_ELEMENTS = 4_000_000
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: What these hold is never text of the page.
 RAW = frozenset("script style noscript template iframe object svg math head title textarea select".split())
@@ -180,9 +183,13 @@ def extract_text(pages: DataFrame, keep: list[str], url: str = "url", html: str
     """
     host = F.nullif(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]+)", 1)), F.lit(""))
     source = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), host.alias("host"), F.col(f"`{html}`").alias("html"))
-    read = materialize(map_texts(source, _read, "blocks array<struct<text: string, main: boolean, chrome: boolean, around: array<long>>>,"
-                                 " elements array<long>, page long", ["row", "host"], "html"))
+    # Pages are parsed once for the templates and once for their text, which costs less than keeping all blocks between.
+    read = map_texts(source, _read, "blocks array<struct<text: string, main: boolean, chrome: boolean, around: array<long>>>,"
+                                 " elements array<long>, page long", ["row", "host"], "html")
     templates = materialize(site_templates(read))
+    elements = templates.agg(F.sum(F.size("template") + 8)).first()[0] or 0
+    if elements <= BROADCAST_ELEMENTS:
+        templates = F.broadcast(templates)
     none = F.array().cast("array<long>")
     placed = read.join(templates, "host", "left").select("row", "blocks", F.coalesce("template", none).alias("template"))
 
