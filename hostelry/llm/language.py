@@ -86,9 +86,9 @@ class Profiles:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The nearest language, the first by name among equals, and 1 less its distance."""
-        grams = ranked(text, self.size)
-        if not len(grams) or not self.langs:
+        if not self.langs or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
+        grams = ranked(text, self.size)
         away = self.distances(grams)
         best = int(away.argmin())
         return self.langs[best], float(1 - away[best])

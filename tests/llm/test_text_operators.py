@@ -26,6 +26,7 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(odd_docs, profiles, ["doc_id"]).collect()}
     assert [found[i][0] for i in (1, 2, 3)] == ["en", "fr", "de"]
     assert all(found[i] == ("und", 0.0) for i in (4, 5, 6, 8))
+    assert language.Profiles([tuple(r) for r in profiles.collect()]).predict("² ½ 7_") == ("und", 0.0)
     unlearnt = language.identify_languages(odd_docs, language.learn_profiles(no_docs), ["doc_id"])
     assert {r.lang_pred for r in unlearnt.collect()} == {"und"}
 
