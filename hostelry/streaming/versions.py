@@ -1,18 +1,25 @@
-"""Result tables that a streaming job replaces once per micro-batch.
+"""Tables that grow or are replaced by one version per micro-batch.
 
-Each micro-batch writes a complete new version of a (small) result table
-into ``<folder>/v<batch id>-<attempt>``; Spark's ``_SUCCESS`` marker commits
-it.  A batch that is replayed after a failure finds its version already
-committed and does nothing, so results are never applied twice; readers
-take the newest committed version.  Nothing is ever deleted or overwritten.
+A version is written into ``<folder>/v<batch id>-<attempt>``; Spark's
+``_SUCCESS`` marker commits it.  A batch that is replayed after a failure finds
+its version already committed and does nothing, so nothing is applied twice.
+Nothing is ever deleted or overwritten.
+
+A small result table is replaced: each version is complete, and readers take the
+newest.  A collection grows: each version holds the documents of its batch, and
+readers merge all versions.  Every ``MERGE_EVERY`` batches a version holds the
+whole collection, and readers need none before it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+MERGE_EVERY = 50
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -50,3 +57,24 @@ def read_latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+def collected(spark: SparkSession, folder: str, below: int | None = None) -> DataFrame | None:
+    """The documents of all batches (before ``below``), not yet merged; None without any."""
+    versions = {b: p for b, p in committed(spark, folder).items() if below is None or b < below}
+    if not versions:
+        return None
+    whole = max((b for b in versions if _is_whole(b)), default=min(versions))
+    return spark.read.parquet(*[p for b, p in versions.items() if b >= whole])
+
+
+def _is_whole(batch_id: int) -> bool:
+    return batch_id % MERGE_EVERY == MERGE_EVERY - 1
+
+
+def add_documents(df: DataFrame, folder: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the documents of a batch, merged with all before them when it is time for a whole version."""
+    if batch_id in committed(df.sparkSession, folder):
+        return
+    before = collected(df.sparkSession, folder, batch_id) if _is_whole(batch_id) else None
+    write_version(merge(df if before is None else before.unionByName(df)), folder, batch_id)
