@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from hostelry.plans import (analytics, buckets, documents, exports, generate, graph, model, reports, stays,
-                            streams, text)
+from hostelry.plans import (analytics, buckets, documents, exports, generate, graph, invoices, model, reports, stays,
+                            stored, streams, text)
 
-MODULES = (stays, buckets, graph, text, documents, exports, reports, analytics, model, generate, streams)
+MODULES = (stays, buckets, graph, text, documents, exports, invoices, reports, analytics, model, generate, stored, streams)
 
 
 def jobs() -> dict:

@@ -12,8 +12,8 @@ from hostelry.functions.text import drop_stop_words, explode_tokens, stem_words
 from hostelry.operators import search as ops
 from hostelry.operators.collections import current_rooms_by_key
 from hostelry.plans.common import registrations, rooms
-from hostelry.session import work_folder
-from hostelry.sources.tables import PHRASES, ROOMS, read_table
+from hostelry.session import checkpoint_root, work_folder
+from hostelry.sources.tables import CATEGORIES, PHRASES, ROOMS, read_table
 
 # Card fields searched with the Russian analyzer; the division code is only tokenized.
 ANALYZED_CARD_FIELDS = ("last_name", "given_names", "gender", "birth_place", "document_type", "issued_by", "address")
@@ -163,6 +163,46 @@ def description_near_duplicates(spark: SparkSession, base_dir: str, threshold: f
     return pairs.select(F.col("id_a").alias("room_a"), F.col("id_b").alias("room_b"), "similarity")
 
 
+def room_description_groups(spark: SparkSession, base_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Each room once, with the smallest room id among those whose descriptions are near copies of its own."""
+    sets = room_terms(spark, base_dir).groupBy("room_id").agg(F.collect_set("term").alias("terms"))
+    checkpoint_root(spark)
+    groups = ops.near_duplicate_groups(sets, "room_id", "terms", threshold).withColumnRenamed("id", "room_id")
+    return rooms(spark, base_dir).select("room_id").join(groups, "room_id", "left").select(
+        "room_id", F.coalesce("group_id", "room_id").alias("group_id"))
+
+
+def phrase_search_slop(spark: SparkSession, base_dir: str, field: str = "description", phrase: str = LUXURY_PHRASE,
+                       slop: int = 2) -> DataFrame:
+    """Documents whose ``field`` holds the words of ``phrase`` up to ``slop`` positions apart: doc_key, distance."""
+    return ops.phrase_distance(postings(spark, base_dir, (field,)), phrase_terms(spark, phrase), slop)
+
+
+def room_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """room_id and the first category, by name, whose standard text the room's description holds; null without one."""
+    known = read_table(spark, base_dir, CATEGORIES).select("category", "description").distinct()
+    phrases = ops.analyze_phrases(known.withColumn("number", F.xxhash64("category", "description")), ["category", "number"], "description")
+    found = ops.match_phrases(room_terms(spark, base_dir).withColumn("elem", F.lit(0)), phrases, ["category", "number"], "room_id")
+    first = found.groupBy("room_id").agg(F.min("category").alias("category"))
+    return rooms(spark, base_dir).select("room_id", "cost_per_day").join(first, "room_id", "left")
+
+
+def room_category_report(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Rooms, stays, nights and revenue per room category; writes the category of every room to ``folder``."""
+    target = folder or work_folder(spark, "room-categories")
+    room_categories(spark, base_dir).write.mode("overwrite").parquet(target)
+    placed = spark.read.parquet(target)
+    stays = registrations(spark, base_dir).where("arrival is not null and nights is not null and room_id is not null")
+    per_room = stays.groupBy("room_id").agg(F.count(F.lit(1)).alias("stays"), F.sum("nights").alias("nights"))
+    sums = placed.join(per_room, "room_id", "left").groupBy("category").agg(
+        F.count(F.lit(1)).alias("rooms"), F.sum("stays").alias("stays"), F.sum("nights").alias("nights"),
+        F.sum(F.col("nights") * F.col("cost_per_day")).alias("revenue"))
+    names = read_table(spark, base_dir, CATEGORIES).select(F.col("category").alias("name")).distinct()
+    every = sums.join(names, F.col("category") == F.col("name"), "full")
+    return every.select(F.coalesce("name", "category").alias("category"),
+                        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rooms", "stays", "nights", "revenue")])
+
+
 def phrase_count(spark: SparkSession, base_dir: str, field: str = "description",
                  phrase: str = LUXURY_PHRASE) -> DataFrame:
     """field, phrase and the number of documents whose ``field`` holds ``phrase``."""

@@ -7,10 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hostelry.plans import analytics, buckets, documents, exports, generate, graph, reports, stays
+from hostelry.plans import analytics, buckets, documents, exports, generate, graph, invoices, reports, stays, stored
 from tests.helpers import assert_same_rows
 
-MODULES = (stays, buckets, graph, documents, reports, analytics)
+MODULES = (stays, buckets, graph, documents, reports, analytics, invoices, stored)
 SKIP = {"CURRENT_TABLES_SQL", "APPROX_DISTINCT_GUESTS_EXACT_SQL"}
 
 
