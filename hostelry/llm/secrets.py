@@ -47,12 +47,12 @@ BASE = (
     Kind("access", "access key", r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", "long run", r"[0-9a-f]{24,}"),
 )
-#: Reported only together.
+#: Reported only together.  Their names may follow an underscore, as in DB_USER.
 WEAK = (
-    Kind("identifier", "assigned", r"""(?i)\b(?:user|username|user_?id|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@+-]{3,}"""),
-    Kind("key", "assigned", r"""(?i)\b(?:pass|pwd|pin|auth|credentials?|private_?key)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}"""),
+    Kind("identifier", "assigned", r"""(?i)(?<![A-Za-z0-9])(?:user|username|user_?id|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@+-]{3,}"""),
+    Kind("key", "assigned", r"""(?i)(?<![A-Za-z0-9])(?:pass|pwd|pin|auth|credentials?|private_?key)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}"""),
     Kind("bare", "long run", r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
-    Kind("endpoint", "assigned", r"""(?i)\b(?:https?|ftp|ssh|amqp|redis|mongodb|mysql|postgres(?:ql)?|jdbc:[a-z]+)://[^\s"'<>]+|\b(?:host|hostname|server|endpoint)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,}"""),
+    Kind("endpoint", "assigned", r"""(?i)(?<![A-Za-z0-9])(?:https?|ftp|ssh|amqp|redis|mongodb|mysql|postgres(?:ql)?|jdbc:[a-z]+)://[^\s"'<>]+|(?<![A-Za-z0-9])(?:host|hostname|server|endpoint)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,}"""),
 )
 _ORDER = [k.name for k in (*BASE, *WEAK)]
 _SPANS = "array<struct<start: int, rank: int, stop: int>>"

@@ -83,6 +83,15 @@ def test_secrets_and_linked_parts(spark, odd_docs, no_docs):
     assert one == "é [SECRET] x"
 
 
+def test_linked_parts_with_prefixed_names(spark):
+    # The credential is made up for the test.
+    text = "DB_HOST=db.example.com\nDB_USER=admin\nDB_PASS=hunter22x\n"
+    docs = spark.createDataFrame([(1, text), (2, "superuser=admin bypass=hunter22x")], "doc_id int, text string")
+    spans = {r.doc_id: r.spans for r in secrets.scan_secrets(docs).collect()}
+    assert spans == {1: "endpoint:3:22,identifier:26:36,key:40:54", 2: ""}
+    assert secrets.mask_secrets(docs.where("doc_id = 1")).first().text == "DB_[SECRET]\nDB_[SECRET]\nDB_[SECRET]\n"
+
+
 def test_pieces_score_best_and_come_back(spark, odd_docs, no_docs, documents):
     model = pieces.Pieces.from_model(pieces.default_model())
     words = {bytes(model.bytes[s : s + n]): i for i, (s, n) in enumerate(zip(model.starts, model.lengths, strict=True))
