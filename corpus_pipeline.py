@@ -15,6 +15,8 @@ from hostelry.session import work_folder
 
 #: Below this score a text is further from every language than any prose: half its n-grams would be at random places.
 LEAST_LANGUAGE_SCORE = 0.25
+#: Texts that share so many hundredths of their shingles are near duplicates.
+NEAR_DUPLICATE_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without near duplicates of one with a smaller id."""
-    spare = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    spare = near_duplicates.near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -14,8 +14,8 @@ classes:
    than its input however alike the texts are.
 3. Connected components of the confirmed links.
 
-With ``BANDS`` bands of ``ROWS`` minima a pair at the threshold of 0.85 is missed
-with a probability of 2 in a million, and a more similar one more rarely.
+Bands are as long as the threshold allows: a pair at the threshold is missed with a
+probability of at most 2 in a million, and a more similar one more rarely.
 """
 
 from __future__ import annotations
@@ -31,10 +31,11 @@ from hostelry.llm.components import connected_components
 
 WORDS = 5
 THRESHOLD_PERCENT = 85
-BANDS, ROWS = 60, 10
+MINIMA = 600
+MOST_MISSED = 2e-6
 BLOCK = 256
-#: How far below the threshold an estimate from 600 minima may lie: five standard deviations.
-SLACK = 0.075
+#: How far below the threshold an estimate from all minima may lie, in standard deviations.
+SLACK = 5.5
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,7 +47,13 @@ def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
     return a, rng.integers(0, 2**32, n, dtype=np.uint32)
 
 
-_A, _B = _hash_functions(BANDS * ROWS)
+_A, _B = _hash_functions(MINIMA)
+
+
+def band_rows(percent: int) -> int:
+    """Minima in a band: the most with which a pair at the threshold is missed no more often than ``MOST_MISSED``."""
+    rows = range(MINIMA, 1, -1)
+    return next((r for r in rows if (1 - (percent / 100) ** r) ** (MINIMA // r) <= MOST_MISSED), 1)
 
 
 def shingle_set(text: str, words: int = WORDS) -> np.ndarray:
@@ -83,7 +90,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def _describe(texts: list[str]) -> list:
+def _describe(texts: list[str], rows: int) -> list:
     """Set size, digest of the set and band keys of each text; without words the latter two are null."""
     sizes, digests, keys = [], [], []
     for text in texts:
@@ -91,7 +98,7 @@ def _describe(texts: list[str]) -> list:
         sizes.append(len(s))
         if len(s):
             digests.append(xxhash.xxh3_128_hexdigest(s.tobytes()))
-            bands = signature(s).reshape(BANDS, ROWS)
+            bands = signature(s)[: MINIMA // rows * rows].reshape(-1, rows)
             keys.append([xxhash.xxh3_64_intdigest(b.tobytes(), i) - 2**63 for i, b in enumerate(bands)])
         else:
             digests.append(None)
@@ -103,13 +110,14 @@ def _linked(size_a: int, size_b: int, common: int, percent: int) -> bool:
     return 100 * common >= percent * (size_a + size_b - common)
 
 
-def _links(group: dict, percent: int = THRESHOLD_PERCENT) -> list[tuple[int, int]]:
+def _links(group: dict, percent: int) -> list[tuple[int, int]]:
     """Confirmed links within one block, or between the two blocks of a pair, that join new groups."""
     ids, side = group["id"].to_pylist(), np.array(group["side"].to_pylist())
     sets = [shingle_set(t) for t in group["text"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
     signs = np.stack([signature(s) for s in sets])
     root = list(range(len(ids)))
+    least = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / MINIMA) ** 0.5
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -125,7 +133,7 @@ def _links(group: dict, percent: int = THRESHOLD_PERCENT) -> list[tuple[int, int
         low, high = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
         rest = rest[100 * low >= percent * high]
         alike = (signs[rest] == signs[i]).mean(axis=1) if len(rest) else np.empty(0)
-        for j in rest[alike >= percent / 100 - SLACK].tolist():
+        for j in rest[alike >= least].tolist():
             a, b = find(i), find(j)
             if a != b and _linked(sizes[i], sizes[j], len(np.intersect1d(sets[i], sets[j], True)), percent):
                 root[b] = a
@@ -144,8 +152,8 @@ def _neighbourhoods(classes: DataFrame) -> DataFrame:
     return hoods.join(sizes, "hood")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least 0.85.
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = THRESHOLD_PERCENT) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` hundredths.
 
     Returns a row per row of ``docs``: doc_id, n_shingles, component_id (the
     smallest id that links reach from it, its own included) and kept (whether
@@ -154,7 +162,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     id is null is linked with nothing and kept.  Other columns are not read.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    facts = materialize(map_texts(source, _describe, "n_shingles long, digest string, bands array<long>", ["doc_id"]))
+    rows = band_rows(percent)
+    facts = materialize(map_texts(source, lambda texts: _describe(texts, rows), "n_shingles long, digest string, bands array<long>", ["doc_id"]))
     known = facts.where("digest is not null and doc_id is not null")
     classes = materialize(known.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("n"), F.any_value("bands").alias("bands")))
@@ -166,7 +175,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     dealt = texts.select("id", "text", "hood", mine.alias("side"), other.alias("other"))
     pairs = dealt.select(F.concat_ws(":", "hood", F.least("side", "other"), F.greatest("side", "other")).alias("pair"),
                          "id", "side", "text")
-    links = map_groups(pairs, "pair", _links, "a long, b long")
+    links = map_groups(pairs, "pair", lambda group: _links(group, percent), "a long, b long")
 
     joined = connected_components(links).withColumnRenamed("node", "id")
     found = classes.join(joined, "id", "left").where("n > 1 or component is not null").select(

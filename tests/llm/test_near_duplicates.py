@@ -6,8 +6,9 @@ import random
 import re
 from itertools import combinations
 
+import corpus_pipeline
 from hostelry.llm.components import connected_components
-from hostelry.llm.near_duplicates import near_duplicates
+from hostelry.llm.near_duplicates import band_rows, near_duplicates
 
 
 def _lowest_reachable(nodes, links):
@@ -63,3 +64,16 @@ def test_components_of_chains_stars_and_loops(spark):
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     real = [x for x in links if None not in x and x[0] != x[1]]
     assert got == _lowest_reachable({n for x in real for n in x}, real)
+
+
+def test_the_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    alike, less = ([*words[:-n], *(f"new{i}" for i in range(n))] for n in (10, 13))  # 90 and 87 of 110 and 113 shingles shared
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([words, alike, less])], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.one_of_each(spark, docs.where("doc_id < 2"), "").collect()] == [0]
+    assert corpus_pipeline.one_of_each(spark, docs.where("doc_id != 1"), "").count() == 2
+    assert near_duplicates(docs.where("doc_id < 2")).where("kept").count() == 2
+
+
+def test_bands_hardly_miss_a_pair_at_the_threshold():
+    assert [band_rows(p) for p in (80, 85)] == [8, 10]
