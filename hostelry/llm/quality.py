@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hostelry.llm.common import map_texts, read_table
 
 BUCKETS = 4096
-#: Texts that the scorer is fitted on: those with the smallest hashes.
+#: Different texts that the scorer is fitted on: those with the smallest hashes.
 TRAINING_TEXTS = 3000
 KEEP_FROM = 0.5
 
@@ -97,6 +97,16 @@ def fit_scorer(x: np.ndarray, target: np.ndarray, steps: int = 300) -> tuple[np.
     return w, b
 
 
+def training_texts(source: DataFrame) -> DataFrame:
+    """``TRAINING_TEXTS`` different texts, or all if there are fewer; copies count once.
+
+    The hashes are sorted alone, and only texts up to the last one chosen are read after that.
+    """
+    hashed = source.where(F.length(F.trim("text")) > 0).select(F.xxhash64("text").alias("hash"), "text")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_TEXTS).agg(F.max("hash")).first()[0]
+    return hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).orderBy("hash").select("text")
+
+
 def rate_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, score (0 to 1, the scorer's probability that the text is good) and kept (0.5 or more).
 
@@ -110,7 +120,7 @@ def rate_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     good = fit_accuracies(table[:, :1] // _POWERS % 3, table[:, 1])
     likely = dict(zip(table[:, 0].tolist(), good.tolist(), strict=True))
 
-    chosen = source.where(F.length(F.trim("text")) > 0).orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS)
+    chosen = training_texts(source)
     sample = map_texts(chosen, lambda texts: [[int(_POWERS @ votes(t)) for t in texts], [features(t).tobytes() for t in texts]],
                        "votes int, x binary", []).collect()
     x = np.frombuffer(b"".join(bytes(r.x) for r in sample), np.float32).reshape(-1, BUCKETS)

@@ -155,3 +155,12 @@ def test_quality_agrees_with_labels(spark, sf_small, documents, odd_docs, no_doc
     odd = {r.doc_id: r.score for r in quality.rate_quality(odd_docs).collect()}
     assert odd[4] == odd[5] == odd[6] == 0
     assert quality.rate_quality(no_docs).count() == 0
+
+
+def test_quality_learns_from_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_TEXTS", 20)
+    docs = spark.range(2000).selectExpr("concat('text ', if(id < 1000, id % 10, id)) AS text")
+    texts = [r.text for r in quality.training_texts(docs).collect()]
+    assert len(texts) == len(set(texts)) == 20
+    few = docs.where("length(text) = 6")
+    assert quality.training_texts(few).count() == 10
