@@ -1,8 +1,8 @@
 """The main text of web pages, without the template of their site.
 
 Each element of a page is hashed with all it contains.  An element that recurs on
-many different pages of a host is part of the site's template and is deleted
-there.  Elements whose tag, role or class says that they are no article text (menus,
+different pages of a host, or in different articles, is part of the site's template
+and is deleted there.  Elements whose tag, role or class says that they are no article text (menus,
 adverts, forms, comments) go as well, which also serves hosts with few pages.
 """
 
@@ -12,19 +12,23 @@ import re
 from html.parser import HTMLParser
 
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostelry.llm.common import map_texts, materialize, read_table
 
-#: An element is template from this many different pages of its host on, if they are also this share of them.
+#: An element is template from so many different pages, or articles, of its host on.
 LEAST_PAGES = 3
+#: They must also be this share of its pages.
 LEAST_SHARE = 0.02
+#: Shorter elements of an article may be headings or table cells that different articles have in common.
+LEAST_WORDS = 4
 
-#: Templates with at most so many elements (8 bytes each) go to every executor; more are joined by host.
-BROADCAST_ELEMENTS = 4_000_000
+#: Templates with at most so many elements go to every executor; more are joined by shuffling.
+BROADCAST_ELEMENTS = 2_000_000
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+ARTICLES = frozenset(("article", "main"))
 #: What these hold is never text of the page.
 RAW = frozenset("script style noscript template iframe object svg math head title textarea select".split())
 CHROME = frozenset("nav aside header footer form button dialog menu fieldset datalist".split())
@@ -42,9 +46,12 @@ CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 
 
 class Node:
-    """An element: its tag, attributes that name its part of the page, and texts and elements in order."""
+    """An element: its tag, attributes that name its part of the page, and texts and elements in order.
 
-    __slots__ = ("tag", "names", "role", "inner", "digest")
+    ``holds_article`` says whether there is an article in it.
+    """
+
+    __slots__ = ("tag", "names", "role", "inner", "digest", "holds_article")
 
     def __init__(self, tag: str, attrs: list[tuple[str, str | None]] = ()) -> None:
         given = dict(attrs)
@@ -52,6 +59,11 @@ class Node:
         self.names = f"{given.get('class') or ''} {given.get('id') or ''}".strip()
         self.inner: list[Node | str] = []
         self.digest = 0
+        self.holds_article = False
+
+    @property
+    def is_article(self) -> bool:
+        return self.tag in ARTICLES or self.role in ARTICLES
 
 
 class _Builder(HTMLParser):
@@ -99,6 +111,8 @@ def parse(html: str) -> Node:
     for node in reversed(order):
         content = "\0".join(x if isinstance(x, str) else str(x.digest) for x in node.inner)
         node.digest = xxhash.xxh3_64_intdigest(f"{node.tag}\1{node.names}\1{content}".encode("utf-8", "replace")) - 2**63
+        inner = [x for x in node.inner if isinstance(x, Node)]
+        node.holds_article = any(x.is_article or x.holds_article for x in inner)
     return builder.root
 
 
@@ -106,70 +120,90 @@ def _is_chrome(node: Node, in_main: bool) -> bool:
     """Whether an element is named as something other than article text; an article's own header belongs to it."""
     if node.tag == "header" and in_main:
         return False
-    return node.tag in CHROME or node.role in CHROME_ROLES or bool(node.names and CHROME_WORDS.search(node.names))
+    return node.tag in CHROME or node.role in CHROME_ROLES or bool(
+        node.names and CHROME_WORDS.search(node.names))
 
 
-def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
-    """The blocks of a page in order: text, whether in an article, whether in a named other part, and elements around it.
+def page_blocks(html: str) -> list[tuple[str, bool, list[int], int | None]]:
+    """The blocks of a page in order: text, whether in an article, elements around it, and the digest of its article.
 
-    Elements inside an article are not listed: an article that is published
-    twice, or quotes another, is no template.
+    Blocks in parts that are named as something else are left out.  Whole
+    articles, and elements that hold one, are not listed: an article that is
+    published twice is no template.  One within another article is.
     """
-    blocks: list[tuple[str, bool, bool, list[int]]] = []
+    blocks: list[tuple[str, bool, list[int], int | None]] = []
     held: list[str] = []
-    where: tuple[bool, bool, tuple[int, ...]] = (False, False, ())
+    where: tuple[bool, bool, tuple[int, ...], int | None] = (False, False, (), None)
 
     def close() -> None:
-        if text := " ".join("".join(held).split()):
-            blocks.append((text, where[0], where[1], list(where[2])))
+        if (text := " ".join("".join(held).split())) and not where[1]:
+            blocks.append((text, where[0], list(where[2]), where[3]))
         held.clear()
 
-    stack: list[tuple] = [(parse(html), where)]
+    stack: list[tuple] = [(parse(html), (*where, False))]
     while stack:
         item, inside = stack.pop()
         if isinstance(item, str):
             held.append(item)
-            where = inside
+            where = inside[:4]
         elif item is None:
             close()
         elif item.tag == "br":
             held.append(" ")
         elif item.tag not in RAW:
-            main, chrome, around = inside
+            main, chrome, around, article, nested = inside
             chrome = chrome or _is_chrome(item, main)
             if item.tag in BLOCKS:
-                main = main or (not chrome and (item.tag in ("article", "main") or item.role in ("article", "main")))
-                if not main and item.tag not in ("html", "body"):
+                whole = not chrome and item.is_article and not nested
+                if whole:
+                    main, article, nested = True, item.digest, "main" not in (item.tag, item.role)
+                elif item.tag not in ("html", "body") and (nested or not item.holds_article):
                     around = (*around, item.digest)
                 close()
                 stack.append((None, inside))
             elif chrome and not inside[1]:
                 continue  # a button or badge within a line of text
-            state = (main, chrome, around)
+            state = (main, chrome, around, article, nested)
             stack.extend((x, state) for x in reversed(item.inner))
     close()
     return blocks
 
 
-def _read(pages: list[str]) -> list:
-    found = [page_blocks(html) for html in pages]
-    elements = [list({d for b in blocks for d in b[3]}) for blocks in found]
-    return [found, elements, [xxhash.xxh3_64_intdigest(h.encode("utf-8", "replace")) - 2**63 for h in pages]]
+def _digest(html: str) -> int:
+    return xxhash.xxh3_64_intdigest(html.encode("utf-8", "replace")) - 2**63
+
+
+def page_elements(html: str) -> list[tuple[int, int]]:
+    """The elements of a page that may be template, each with a digest that stands for the article it is in, or the page.
+
+    For an article it is that of its longest block, which edited copies mostly share.
+    """
+    words: dict[tuple[int, int | None], int] = {}
+    longest: dict[int | None, str] = {}
+    for text, _, around, article in page_blocks(html):
+        longest[article] = max(longest.get(article, ""), text, key=len)
+        for element in around:
+            words[element, article] = words.get((element, article), 0) + len(text.split())
+    digests = {a: _digest(html if a is None else text) for a, text in longest.items()}
+    return [(e, digests[a]) for (e, a), n in words.items() if a is None or n >= LEAST_WORDS]
+
+
+def _own_text(html: str) -> list[tuple[str, list[int]]]:
+    """The blocks to choose from: those in an article if there are any, else all."""
+    blocks = page_blocks(html)
+    inside = any(b[1] for b in blocks)
+    return [(b[0], b[2]) for b in blocks if b[1] or not inside]
 
 
 def site_templates(elements: DataFrame) -> DataFrame:
-    """(host, template): the elements that recur on many different pages of each host.
+    """(host, element): the elements that recur on different pages, or in different articles, of each host.
 
-    ``elements`` has a row per page with host, page (a digest) and elements.
-    Copies of a page count once.  A host has at most 1 / LEAST_SHARE times as many
-    of them as a page has elements, so the lists stay short.
+    ``elements`` has host, element and context, the digest of the page or article.  Copies of one count once.
     """
-    known = elements.where("host is not null")
-    each = known.select("host", "page", F.explode("elements").alias("element")).distinct()
+    each = elements.select("host", "element", "context").distinct()
     often = each.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    size = known.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    return often.join(size, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(
-        F.collect_list("element").alias("template"))
+    size = elements.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    return often.join(size, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).select("host", "element")
 
 
 def extract_text(pages: DataFrame, keep: list[str], url: str = "url", html: str = "html") -> DataFrame:
@@ -184,23 +218,22 @@ def extract_text(pages: DataFrame, keep: list[str], url: str = "url", html: str
     host = F.nullif(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]+)", 1)), F.lit(""))
     source = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), host.alias("host"), F.col(f"`{html}`").alias("html"))
     # Pages are parsed once for the templates and once for their text, which costs less than keeping all blocks between.
-    read = map_texts(source, _read, "blocks array<struct<text: string, main: boolean, chrome: boolean, around: array<long>>>,"
-                                 " elements array<long>, page long", ["row", "host"], "html")
-    templates = materialize(site_templates(read))
-    elements = templates.agg(F.sum(F.size("template") + 8)).first()[0] or 0
-    if elements <= BROADCAST_ELEMENTS:
+    listed = map_texts(source.where("host is not null"), lambda texts: [[page_elements(t) for t in texts], [_digest(t) for t in texts]],
+                       "elements array<struct<element: long, context: long>>, page long", ["host"], "html")
+    page = F.xxhash64("host", "page").alias("page")
+    elements = materialize(listed.select(F.xxhash64("host").alias("host"), page, F.inline("elements")).distinct())
+    templates = materialize(site_templates(elements))
+    if templates.count() <= BROADCAST_ELEMENTS:
         templates = F.broadcast(templates)
-    none = F.array().cast("array<long>")
-    placed = read.join(templates, "host", "left").select("row", "blocks", F.coalesce("template", none).alias("template"))
-
-    def stays(block: Column) -> Column:
-        return ~block["chrome"] & ~F.arrays_overlap(block["around"], F.col("template"))
-
-    own = placed.select("row", F.filter("blocks", stays).alias("blocks"))
-    main = F.filter("blocks", lambda b: b["main"])
-    chosen = own.select("row", F.when(F.size(main) > 0, main).otherwise(F.col("blocks")).alias("blocks"))
-    text = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n")
-    return chosen.select("row.*", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    found = materialize(elements.join(templates, ["host", "element"]).groupBy("page").agg(F.collect_set("element").alias("template")))
+
+    blocks = map_texts(source, lambda texts: [[_own_text(t) for t in texts], [_digest(t) for t in texts]],
+                       "blocks array<struct<text: string, around: array<long>>>, page long", ["row", "host"], "html")
+    placed = blocks.select("row", "blocks", page).join(found, "page", "left")
+    template = F.coalesce("template", F.array().cast("array<long>"))
+    own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], template))
+    text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
+    return placed.select("row.*", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,6 +28,19 @@ def test_site_template_goes_and_articles_stay(spark):
     assert extract_text(_pages(spark, []), ["page_id"]).count() == 0
 
 
+def _texts(spark, rows):
+    return {r.page_id: r.text for r in extract_text(_pages(spark, rows), ["page_id"]).collect()}
+
+
+def test_template_inside_articles_goes(spark):
+    box = "<div class='x'><p>Get our weekly letter by mail</div>"
+    rows = [(i, f"http://a.example/{i}", f"<article><h1>Title {i}</h1>{box}<p>This is the long body of article {i}</article>") for i in range(4)]
+    copy = "<article><h2>A notice for all</h2><p>This whole article is published on many pages</article>"
+    rows += [(10 + i, f"http://a.example/{i}/copy", f"<div>{i}{copy}</div>") for i in range(4)]
+    want = {i: f"Title {i}\nThis is the long body of article {i}" for i in range(4)}
+    assert _texts(spark, rows) == want | {10 + i: "A notice for all\nThis whole article is published on many pages" for i in range(4)}
+
+
 def test_archives_come_back_and_are_the_same_each_time(spark, tmp_path):
     long = "é" * 600
     rows = [(1, "http://a", long), (2, "http://b\r\nX: y", long), (3, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None),
