@@ -19,8 +19,6 @@ from hostelry.llm.common import map_texts, materialize, read_table
 
 #: An element is template from so many different pages, or articles, of its host on.
 LEAST_PAGES = 3
-#: They must also be this share of its pages.
-LEAST_SHARE = 0.02
 #: Shorter elements of an article may be headings or table cells that different articles have in common.
 LEAST_WORDS = 4
 
@@ -201,9 +199,7 @@ def site_templates(elements: DataFrame) -> DataFrame:
     ``elements`` has host, element and context, the digest of the page or article.  Copies of one count once.
     """
     each = elements.select("host", "element", "context").distinct()
-    often = each.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    size = elements.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    return often.join(size, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).select("host", "element")
+    return each.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES).drop("n")
 
 
 def extract_text(pages: DataFrame, keep: list[str], url: str = "url", html: str = "html") -> DataFrame:

@@ -41,6 +41,11 @@ def test_template_inside_articles_goes(spark):
     assert _texts(spark, rows) == want | {10 + i: "A notice for all\nThis whole article is published on many pages" for i in range(4)}
 
 
+def test_template_on_few_pages_of_a_large_host_goes(spark):
+    rows = [(i, f"http://a.example/{i}", ("<div>Winter sale</div>" if i < 3 else "") + f"<p>Body {i}") for i in range(200)]
+    assert _texts(spark, rows) == {i: f"Body {i}" for i in range(200)}
+
+
 def test_archives_come_back_and_are_the_same_each_time(spark, tmp_path):
     long = "é" * 600
     rows = [(1, "http://a", long), (2, "http://b\r\nX: y", long), (3, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None),
