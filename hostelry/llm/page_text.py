@@ -46,18 +46,19 @@ CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 class Node:
     """An element: its tag, attributes that name its part of the page, and texts and elements in order.
 
-    ``holds_article`` says whether there is an article in it.
+    ``holds_article`` says whether there is an article in it, and ``leads`` whether
+    it is or holds the page's own one.
     """
 
-    __slots__ = ("tag", "names", "role", "inner", "digest", "holds_article")
+    __slots__ = ("tag", "names", "role", "inner", "digest", "size", "holds_article", "leads")
 
     def __init__(self, tag: str, attrs: list[tuple[str, str | None]] = ()) -> None:
         given = dict(attrs)
         self.tag, self.role = tag, (given.get("role") or "").lower()
         self.names = f"{given.get('class') or ''} {given.get('id') or ''}".strip()
         self.inner: list[Node | str] = []
-        self.digest = 0
-        self.holds_article = False
+        self.digest = self.size = 0
+        self.holds_article = self.leads = False
 
     @property
     def is_article(self) -> bool:
@@ -110,16 +111,32 @@ def parse(html: str) -> Node:
         content = "\0".join(x if isinstance(x, str) else str(x.digest) for x in node.inner)
         node.digest = xxhash.xxh3_64_intdigest(f"{node.tag}\1{node.names}\1{content}".encode("utf-8", "replace")) - 2**63
         inner = [x for x in node.inner if isinstance(x, Node)]
+        node.size = 0 if node.tag in RAW else sum(len(x) if isinstance(x, str) else x.size for x in node.inner)
         node.holds_article = any(x.is_article or x.holds_article for x in inner)
+    _mark_own_article(order)
     return builder.root
 
 
+def _mark_own_article(order: list[Node]) -> None:
+    """Mark the way to each ``main`` and to the longest article that is not named as a comment, teaser or the like."""
+    found = [n for n in order if n.is_article]
+    for n in found:
+        n.leads = "main" in (n.tag, n.role)
+    if named := [n for n in found if not n.leads and not CHROME_WORDS.search(n.names)]:
+        max(named, key=lambda n: n.size).leads = True
+    for node in reversed(order):
+        node.leads = node.leads or node.holds_article and any(isinstance(x, Node) and x.leads for x in node.inner)
+
+
 def _is_chrome(node: Node, in_main: bool) -> bool:
-    """Whether an element is named as something other than article text; an article's own header belongs to it."""
+    """Whether an element is named as something other than article text; an article's own header belongs to it.
+
+    Classes of the whole page, or of what holds its article, tell of the layout ("has-sidebar").
+    """
     if node.tag == "header" and in_main:
         return False
     return node.tag in CHROME or node.role in CHROME_ROLES or bool(
-        node.names and CHROME_WORDS.search(node.names))
+        node.names and not node.leads and node.tag not in ("html", "body") and CHROME_WORDS.search(node.names))
 
 
 def page_blocks(html: str) -> list[tuple[str, bool, list[int], int | None]]:

@@ -46,6 +46,14 @@ def test_template_on_few_pages_of_a_large_host_goes(spark):
     assert _texts(spark, rows) == {i: f"Body {i}" for i in range(200)}
 
 
+def test_classes_that_tell_of_the_layout_keep_the_article(spark):
+    story = "<article class='post'><p>The story itself</article>"
+    aside = "<div class='related'><article><p>Other</article></div>"
+    pages = [f"<body class='has-sidebar'>{story}", f"<div class='right-sidebar'>{story}{aside}</div>",
+             "<main class='no-sidebar'><p>The story itself</main>", "<body class='has-sidebar'><p>The story itself"]
+    assert _texts(spark, [(i, None, h) for i, h in enumerate(pages)]) == dict.fromkeys(range(4), "The story itself")
+
+
 def test_archives_come_back_and_are_the_same_each_time(spark, tmp_path):
     long = "é" * 600
     rows = [(1, "http://a", long), (2, "http://b\r\nX: y", long), (3, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None),
