@@ -1,13 +1,15 @@
-"""Quality rules on how well a public vocabulary fits a text.
+"""Quality rules on how well public vocabularies fit a text.
 
 Prose in a language that a vocabulary knows splits into few long tokens of many
 kinds.  Encoded data, symbols and endless repetition do not.  Each text gets its
-characters per token, share of byte tokens and entropy of tokens, and is compared
-with the bulk of the texts in its script.
+characters per token, share of byte tokens and entropy of tokens under one
+vocabulary, and characters per token, share of tokens without a letter or digit
+and entropy under another, and is compared with the bulk of the texts in its script.
 """
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from itertools import count
 
@@ -22,7 +24,8 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: How far beyond the quartiles a text may lie, in distances between them, and the least such distance of each measure.
 FENCE = 3.0
-LEAST_SPREAD = {"chars_per_token": 0.15, "byte_share": 0.01, "token_entropy": 0.25}
+LEAST_SPREAD = {"chars_per_token": 0.15, "byte_share": 0.01, "token_entropy": 0.25,
+                "bpe_chars_per_token": 0.15, "bpe_mark_share": 0.01, "bpe_token_entropy": 0.25}
 
 #: The first code points of blocks of letters, and the script of each.
 SCRIPTS = [(0, "Latin"), (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "other"), (0x590, "Hebrew"), (0x600, "Arabic"),
@@ -32,7 +35,8 @@ SCRIPTS = [(0, "Latin"), (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "other")
 _FIRST = np.array([s[0] for s in SCRIPTS])
 _SYMBOLS = [c.encode() for c in "#*$%&|<>"]
 _FACTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
-          "chars_per_token double, byte_share double, token_entropy double")
+          "chars_per_token double, byte_share double, token_entropy double, "
+          "bpe_chars_per_token double, bpe_mark_share double, bpe_token_entropy double")
 
 
 def repeated_words(words: np.ndarray) -> int:
@@ -70,48 +74,61 @@ def _entropy(counts: np.ndarray) -> float:
 
 
 class Measures:
-    """Facts about texts under a vocabulary; each distinct word of a batch is split into tokens once."""
+    """Facts about texts under two vocabularies; each distinct word of a batch is split into tokens once."""
 
-    def __init__(self, model_path: str) -> None:
+    def __init__(self, pieces: bytes, bpe: str) -> None:
         from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
 
-        self.model = SentencePieceProcessor(model_file=model_path)
-        self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
+        self.given = pieces, bpe
+        self.pieces, self.bpe = SentencePieceProcessor(model_proto=pieces), Tokenizer.from_str(bpe)
+        self.bpe.encode_special_tokens = True
+        self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.pieces.get_piece_size())])
+        # A token that is part of a character counts as a letter.
+        tokens = self.bpe.decode_batch([[i] for i in range(self.bpe.get_vocab_size())], skip_special_tokens=False)
+        self.is_mark = np.array([not any(c.isalnum() or c == "\ufffd" for c in t) for t in tokens])
+
+    @classmethod
+    def from_files(cls, pieces_path: str, bpe_path: str) -> Measures:
+        with open(pieces_path, "rb") as pieces, open(bpe_path, encoding="utf-8") as bpe:
+            return cls(pieces.read(), bpe.read())
 
     def __reduce__(self) -> tuple:
-        return _from_bytes, (self.model.serialized_model_proto(),)
+        return Measures, self.given
 
     def __call__(self, texts: list[str]) -> list:
         known: defaultdict[bytes, int] = defaultdict(count().__next__)
         words = [np.fromiter(map(known.__getitem__, t.encode("utf-8", "replace").split()), np.int64) for t in texts]
         kinds = [w.decode() for w in known]
         chars = np.array([len(k) for k in kinds], np.int64)
-        tokens = self.model.encode(kinds, num_threads=1) if kinds else []
-        sizes = np.array([len(t) for t in tokens], np.int64)
-        ids = np.fromiter((i for t in tokens for i in t), np.int64, int(sizes.sum()))
-        starts = np.cumsum(sizes) - sizes
+        split = [(_Split(self.pieces.encode(kinds, num_threads=1) if kinds else []), self.is_byte),
+                 (_Split([e.ids for e in self.bpe.encode_batch_fast([f" {k}" for k in kinds], add_special_tokens=False)]), self.is_mark)]
         rows = []
         for text, own in zip(texts, words, strict=True):
             raw = text.encode("utf-8", "replace")
             facts = [len(own), int(chars[own].sum()), sum(map(raw.count, _SYMBOLS)), repeated_lines(text), repeated_words(own),
                      script_of(text)]
-            if len(own):
-                n = sizes[own]
-                split = ids[np.repeat(starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                facts += [facts[1] / len(split), float(self.is_byte[split].mean()), _entropy(np.unique(split, return_counts=True)[1])]
-            else:
-                facts += [None, None, None]
+            for tokens, special in split:
+                if len(own):
+                    ids = tokens.of(own)
+                    facts += [facts[1] / len(ids), float(special[ids].mean()), _entropy(np.unique(ids, return_counts=True)[1])]
+                else:
+                    facts += [None, None, None]
             rows.append(facts)
         return list(zip(*rows, strict=True))
 
 
-def _from_bytes(model: bytes) -> Measures:
-    from sentencepiece import SentencePieceProcessor
+class _Split:
+    """The tokens of numbered words."""
+
+    def __init__(self, tokens: list[list[int]]) -> None:
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.ids = np.fromiter((i for t in tokens for i in t), np.int64, int(self.sizes.sum()))
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
-    made = Measures.__new__(Measures)
-    made.model = SentencePieceProcessor(model_proto=model)
-    made.is_byte = np.array([made.model.is_byte(i) for i in range(made.model.get_piece_size())])
-    return made
+    def of(self, words: np.ndarray) -> np.ndarray:
+        n = self.sizes[words]
+        return self.ids[np.repeat(self.starts[words] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
 def _failed() -> Column:
@@ -130,14 +147,20 @@ def rejection_bands(facts: DataFrame) -> DataFrame:
     return quartiles.select("script", *bands)
 
 
-def rate_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def second_model() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def rate_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text",
+               bpe_path: str | None = None) -> DataFrame:
     """Word and token measures of each text, and whether it is kept.
 
     ``base_failed`` marks texts with fewer than 50 words or mostly repeated ones.
-    The others are kept if each token measure lies in the band of their script.
+    The others are kept if each token measure of both vocabularies lies in the band of their script.
     Null and empty texts have no words and fail.  Repeated rows are each rated.
     """
-    measures = docs.sparkSession.sparkContext.broadcast(Measures(model_path))
+    measures = docs.sparkSession.sparkContext.broadcast(Measures.from_files(model_path, bpe_path or second_model()))
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     facts = materialize(map_texts(source, lambda texts: measures.value(texts), _FACTS, ["doc_id"]))
     bands = F.broadcast(rejection_bands(facts))  # a row for each of the scripts above

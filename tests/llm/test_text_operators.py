@@ -125,6 +125,13 @@ def test_fertility_counts_words_and_rejects_symbols(odd_docs, no_docs):
     assert fertility.rate_texts(no_docs, pieces.default_model()).count() == 0
 
 
+def test_fertility_rejects_words_among_symbols(spark, sf_small, documents):
+    labels = {r.doc_id: r.quality for r in read_table(spark, sf_small, "labels").collect()}
+    rows = [r for r in fertility.rate_texts(documents, pieces.default_model()).collect() if r.doc_id in labels and not r.base_failed]
+    good, junk = ([r.kept for r in rows if labels[r.doc_id] == q] for q in (1, 0))
+    assert len(junk) > 10 and np.mean(junk) < 0.05 and np.mean(good) > 0.95
+
+
 def test_personal_data_patterns_and_field(spark, odd_docs, no_docs, documents):
     # The addresses and numbers are made up for the test.
     assert personal_data.base_spans("a@b.c@d.e 1.2.3.4.5.6.7.8 256.1.1.1") == [(0, 0, 5), (10, 1, 17), (18, 1, 25)]
