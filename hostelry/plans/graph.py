@@ -1,8 +1,8 @@
 """Graph jobs: rebuild the guest-to-room graph and query it.
 
 Registrations and rooms are the current collections; an edge is a
-registration with a guest whose room exists.  The rebuild writes the three
-tables into a new folder each time, so a reader never sees half of two graphs.
+registration with a guest whose room exists.  The rebuild publishes its three
+tables in one step, so a reader never sees half of two graphs.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from hostelry.operators import graph as ops
 from hostelry.operators.collections import current_registrations
 from hostelry.operators.ordering import with_row_number
 from hostelry.plans.common import CURRENT_TABLES_SQL, registrations, rooms
-from hostelry.session import work_folder
+from hostelry.session import checkpoint_root
 from hostelry.sources.tables import REGISTRATIONS, read_table
+from hostelry.streaming import versions
 
+GRAPH_TABLES = ("client_vertices", "room_vertices", "stayed_edges")
 EDGE_FIELDS = ("client_id", "card", "arrival_text", "nights", "room_id")
 # Jobs that only price edges need no card: the reduction then shuffles far less.
 COST_FIELDS = ("client_id", "nights", "room_id")
@@ -43,22 +45,28 @@ def tables_of(edges: DataFrame, m: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_graph(tables: dict[str, DataFrame], folder: str) -> str:
-    """Write the three tables under ``folder`` (a new folder per rebuild) and return it."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return folder
+def graph_folder(spark: SparkSession) -> str:
+    """Where the graph is kept unless a job names another folder."""
+    return f"{checkpoint_root(spark)}/guest-graph"
+
+
+def stored_graph(spark: SparkSession, folder: str | None = None) -> dict[str, DataFrame] | None:
+    """The three tables of the newest complete graph under ``folder``; None before the first rebuild."""
+    path = versions.latest(spark, folder or graph_folder(spark))
+    return path and {name: spark.read.parquet(f"{path}/{name}") for name in GRAPH_TABLES}
 
 
 def build_guest_graph(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Rebuild the graph from the stored documents; returns the written edges."""
-    target = folder or work_folder(spark, "guest-graph")
+    """Replace the graph under ``folder`` as a whole by one of the stored documents; returns its edges.
+
+    Whoever reads the graph through :func:`stored_graph` meanwhile gets the whole old one.
+    """
     edges, m = edges_and_rooms(spark, base_dir)
     # All three tables come from the edges: reduce and join once for the three writes.
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    write_graph(tables_of(edges, m), target)
+    path = versions.write_tables(tables_of(edges, m), folder or graph_folder(spark))
     edges.unpersist()
-    e = spark.read.parquet(f"{target}/stayed_edges")
+    e = spark.read.parquet(f"{path}/stayed_edges")
     return e.select("doc_key", F.col("src").alias("client_id"), F.col("dst").alias("room_id"), "duration")
 
 

@@ -18,27 +18,31 @@ def room_prices(rooms: DataFrame) -> DataFrame:
 
     A price holds from the first midnight (UTC) at or after its document was
     received.  Of those that start on one day, the latest counts, so a room has
-    at most one entry a day.  A room that never had a price has an empty array.
+    at most one entry a day, and one before all others: its very first price,
+    which also holds for earlier nights.  A room that never had a price has an
+    empty array.
     """
     day = F.coalesce(F.ceil(F.unix_micros("received_at") / F.lit(MICROS_PER_DAY)), F.lit(0)).cast("int")
     price = F.col("body.cost_per_day").cast("long")
-    latest = F.max(F.when(price.isNotNull(), F.struct("received_at", "doc_key", price.alias("price")))).alias("_p")
-    per_day = rooms.groupBy(F.col("id").alias("room_id"), day.alias("day")).agg(latest)
-    entry = F.when(F.col("_p").isNotNull(), F.struct("day", F.col("_p.price").alias("price")))
-    return per_day.groupBy("room_id").agg(F.array_sort(F.collect_list(entry)).alias("prices"))
+    given = F.when(price.isNotNull(), F.struct("doc_key", price.alias("price")))
+    instants = rooms.groupBy(F.col("id").alias("room_id"), "received_at").agg(F.max(given)["price"].alias("price"))
+    entry = F.when(F.col("price").isNotNull(), F.struct("received_at", "price"))
+    per_day = instants.groupBy("room_id", day.alias("day")).agg(F.max(entry)["price"].alias("price"), F.min(entry).alias("first"))
+    starts = F.array_sort(F.collect_list(F.when(F.col("price").isNotNull(), F.struct("day", "price"))))
+    first = F.array(F.struct(F.lit(_FIRST_DAY).alias("day"), F.min("first")["price"].alias("price")))
+    return per_day.groupBy("room_id").agg(F.when(F.size(starts) > 0, F.concat(first, starts)).otherwise(starts).alias("prices"))
 
 
 def amount(prices: Column, check_in: Column, check_out: Column) -> Column:
     """The sum of the prices of all nights from ``check_in`` to the one before ``check_out``.
 
-    Nights before the first price take that one.  Without nights it is 0, without prices null.
+    Without nights it is 0, without prices null.
     """
     start, stop = F.unix_date(check_in), F.unix_date(check_out)
 
     def part(p: Column, i: Column) -> Column:
-        since = F.when(i == 0, F.lit(_FIRST_DAY)).otherwise(p["day"])
         until = F.coalesce(F.get(prices, i + 1)["day"], F.lit(_LAST_DAY))
-        return F.greatest(F.lit(0), F.least(stop, until) - F.greatest(start, since)) * p["price"]
+        return F.greatest(F.lit(0), F.least(stop, until) - F.greatest(start, p["day"])) * p["price"]
 
     total = F.aggregate(F.transform(prices, part), F.lit(0).cast("long"), lambda a, x: a + x)
     return F.when(stop <= start, F.lit(0).cast("long")).when(F.size(prices) > 0, total)

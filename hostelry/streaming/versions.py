@@ -14,7 +14,7 @@ whole collection, and readers need none before it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,11 @@ def _path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _path(spark, path)
+    return fs.exists(p)
+
+
 def committed(spark: SparkSession, folder: str) -> dict[int, str]:
     """batch id -> path of every committed version under ``folder``."""
     fs, p, jvm = _path(spark, folder)
@@ -46,12 +51,31 @@ def latest(spark: SparkSession, folder: str, below: int | None = None) -> str |
     return versions[max(ids)] if ids else None
 
 
+def new_path(folder: str, batch_id: int) -> str:
+    """A folder of its own for an attempt to write a version; readers pass over it until it is committed."""
+    return f"{folder}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, folder: str, batch_id: int) -> str:
-    path = f"{folder}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    path = new_path(folder, batch_id)
     df.write.parquet(path)
     return path
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> str:
+    """Write several tables as one new version under ``folder`` and return its path.
+
+    Readers see none of them before all are complete, and then all at once.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    path = new_path(folder, max(committed(spark, folder), default=-1) + 1)
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{name}")
+    fs, marker, _ = _path(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+    return path
+
+
 def read_latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     path = latest(spark, folder)
     if path is None:
