@@ -16,10 +16,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from hostelry.plans import (analytics, buckets, documents, exports, generate, graph, invoices, model, reports, stays,
-                            stored, streams, text)
+from hostelry.plans import (analytics, bookings, buckets, changes, documents, exports, forecast, generate, graph, invoices, model, reports,
+                            search_index, stays, stored, streams, text)
 
-MODULES = (stays, buckets, graph, text, documents, exports, invoices, reports, analytics, model, generate, stored, streams)
+MODULES = (stays, bookings, buckets, graph, text, search_index, documents, exports, invoices, reports, forecast, analytics, model, generate,
+           stored, changes, streams)
 
 
 def jobs() -> dict:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostelry.session import saved
+
 BLOCK = 4
 RANK_BLOCK = 8
 
@@ -42,6 +44,29 @@ def bipartite_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clients, rooms
 
 
+def bipartite_distances(edges: DataFrame, client_id: int | None) -> DataFrame:
+    """kind, id and distance of every vertex that a path of (client_id, room_id) edges links to one client.
+
+    A breadth-first search.  Neighbours of the vertices at one distance lie one step
+    nearer or one further, so each step only needs the newest two distances: what
+    was reached before is neither kept at hand nor joined.
+    """
+    e = saved(edges.select("client_id", "room_id").distinct())
+    near = None
+    now = saved(e.where(F.col("client_id") == F.lit(client_id)).select(F.col("client_id").alias("id")).distinct())
+    here, there, distance = "client_id", "room_id", 0
+    reached = now.select(F.lit("client").alias("kind"), "id", F.lit(0).alias("distance"))
+    while not now.isEmpty():
+        distance += 1
+        found = e.join(now.withColumnRenamed("id", here), here, "left_semi").select(F.col(there).alias("id")).distinct()
+        near, now = now, saved(found if near is None else found.join(near, "id", "left_anti"))
+        reached = reached.unionByName(now.select(F.lit(there.removesuffix("_id")).alias("kind"), "id", F.lit(distance).alias("distance")))
+        if distance % 32 == 0:
+            reached = saved(reached)  # so that the plan of a long chain stays short
+        here, there = there, here
+    return reached
+
+
 def bipartite_pagerank(weights: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> tuple[DataFrame, DataFrame]:
     """PageRank on an undirected bipartite graph with edge weights (client_id, room_id, weight).
 

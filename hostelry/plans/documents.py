@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hostelry.functions.dates import parse_day_first, parse_iso
 from hostelry.functions.nested import to_json_text
 from hostelry.operators.collections import REGISTRATION_ORDER, latest_per_key, scan, upsert
+from hostelry.operators.json_fields import field_kinds, repeated_keys_allowed
 from hostelry.plans.common import CURRENT_TABLES_SQL, registrations
 from hostelry.session import checkpoint_root, work_folder
 from hostelry.sources import json_files
@@ -36,6 +37,15 @@ def json_array_source(spark: SparkSession, base_dir: str, report_folder: str | N
                       F.when(F.col("id_text").rlike(r"^-?[0-9]+$"), F.col("id_text").try_cast("bigint")).alias("id"))
 
 
+def uploaded_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many uploaded documents of each type hold each field, declared or not, and with what kind of value."""
+    elements = upload_elements(read_table(spark, base_dir, UPLOADS)).select(F.explode("elements").alias("e"))
+    kind = F.from_json("e", "doc_type string")["doc_type"].alias("doc_type")
+    with repeated_keys_allowed(spark):
+        bodies = elements.select(kind, F.try_variant_get(F.try_parse_json("e"), "$.body", "variant").alias("body"))
+    return field_kinds(bodies, ["doc_type"]).groupBy("doc_type", "field", "kind").agg(F.count(F.lit(1)).alias("documents"))
+
+
 def unreadable_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uploads whose payload is neither a JSON array nor JSON Lines of objects."""
     _, bad = upload_envelopes(spark, base_dir)

@@ -57,6 +57,17 @@ def term_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 ALL_FIELDS = tuple(f"card.{f}" for f in ANALYZED_CARD_FIELDS) + PLAIN_FIELDS + ("services", "description")
 
 
+def registration_values(regs: DataFrame, fields=ALL_FIELDS) -> DataFrame:
+    """(doc_key, field, elem, text) of the searchable ``fields`` of current registrations."""
+    scalar = {f: F.col("card")[f.split(".", 1)[1]] for f in fields if f.startswith("card.")}
+    return ops.field_values(regs, "doc_key", scalar, {"services": F.col("services")} if "services" in fields else {})
+
+
+def room_values(room_docs: DataFrame) -> DataFrame:
+    """(doc_key, field, elem, text) of the descriptions of current room documents."""
+    return ops.field_values(room_docs, "doc_key", {"description": F.col("description")}, {})
+
+
 def document_values(spark: SparkSession, base_dir: str, fields=ALL_FIELDS) -> DataFrame:
     """(doc_key, field, elem, text) of the searchable ``fields`` of registrations and rooms.
 
@@ -64,15 +75,11 @@ def document_values(spark: SparkSession, base_dir: str, fields=ALL_FIELDS) -> Da
     """
     fields = tuple(fields)
     parts = []
-    card = [f for f in fields if f.startswith("card.")]
+    card = any(f.startswith("card.") for f in fields)
     if card or "services" in fields:
-        regs = registrations(spark, base_dir, ("card", "services") if card else ("services",))
-        scalar = {f: F.col("card")[f.split(".", 1)[1]] for f in card}
-        lists = {"services": F.col("services")} if "services" in fields else {}
-        parts.append(ops.field_values(regs, "doc_key", scalar, lists))
+        parts.append(registration_values(registrations(spark, base_dir, ("card", "services") if card else ("services",)), fields))
     if "description" in fields:
-        room_docs = current_rooms_by_key(read_table(spark, base_dir, ROOMS))
-        parts.append(ops.field_values(room_docs, "doc_key", {"description": F.col("description")}, {}))
+        parts.append(room_values(current_rooms_by_key(read_table(spark, base_dir, ROOMS))))
     if not parts:
         return spark.createDataFrame([], "doc_key string, field string, elem int, text string")
     out = parts[0]

@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hostelry.plans import analytics, buckets, documents, exports, generate, graph, invoices, reports, stays, stored
+from hostelry.plans import (analytics, bookings, buckets, changes, documents, exports, generate, graph, invoices, reports, stays, stored,
+                            streams)
 from tests.helpers import assert_same_rows
 
-MODULES = (stays, buckets, graph, documents, reports, analytics, invoices, stored)
+MODULES = (stays, buckets, graph, documents, reports, analytics, invoices, stored, bookings, changes, streams)
 SKIP = {"CURRENT_TABLES_SQL", "APPROX_DISTINCT_GUESTS_EXACT_SQL"}
 
 
