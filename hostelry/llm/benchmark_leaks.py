@@ -31,6 +31,10 @@ _TABLE_BITS = 22
 #: A band's key holds its item above this bit, and below it the band's number, counted from _CELL_ZERO.
 _ITEM_SHIFT, _CELL_ZERO = 40, 2**39
 _SLOTS = 2**14 - 1
+#: The least number of diagonals in a cell, as a power of two.
+_LEAST_SHIFT = 4
+#: Characters of a text whose q-grams are paired with those of the items at once.
+_WINDOW = 2**17
 
 
 def _lower_table() -> np.ndarray:
@@ -106,13 +110,18 @@ class PassageIndex:
         self.ids = [i for i, _ in items]
         self.codes = [folded(t.strip()) for _, t in items]
         size = np.array([len(c) for c in self.codes], np.int64)
-        self.budget = [edit_budget(n) for n in size.tolist()]
-        self.need = np.maximum(1, size + 1 - Q * (np.array(self.budget, np.int64) + 1))
-        #: Diagonals in a cell, as a power of two: 2k + 1 at least, so that k edits either way stay within two cells.
-        self.shift = np.array([(2 * k).bit_length() for k in self.budget], np.int64)
         grams = [qgram_hashes(c) for c in self.codes]
-        hashes = np.concatenate([np.empty(0, np.uint32), *grams])
-        places = self._rare_places(grams, hashes)
+        # A q-gram counts once for each item.  Where an item repeats some (a row of dashes), fewer edits are allowed, so
+        # that the bound stays above the few q-grams that many texts share with it.
+        places = [np.sort(np.unique(g, return_index=True)[1]) for g in grams]
+        self.budget = [max(0, min(edit_budget(len(c)), (len(p) - 1) // Q - (len(p) < len(g))))
+                       for c, g, p in zip(self.codes, grams, places, strict=True)]
+        self.need = np.maximum(1, np.array([len(p) for p in places], np.int64) - Q * np.array(self.budget, np.int64))
+        #: Diagonals in a cell, as a power of two: 2k + 1 at least, so that k edits either way stay within two cells.
+        self.shift = np.array([max(_LEAST_SHIFT, (2 * k).bit_length()) for k in self.budget], np.int64)
+        #: How far a band reaches in the text.
+        self.reach = int((size + (2 << self.shift)).max(initial=0))
+        places = self._rare_places([g[p] for g, p in zip(grams, places, strict=True)], places)
         item = np.repeat(np.arange(len(items)), [len(p) for p in places])
         place = np.concatenate([np.empty(0, np.int64), *places])
         hashes = np.concatenate([np.empty(0, np.uint32), *[g[p] for g, p in zip(grams, places, strict=True)]])
@@ -122,18 +131,18 @@ class PassageIndex:
         self.known = np.zeros(2**_TABLE_BITS, bool)
         self.known[self.hashes >> np.uint32(32 - _TABLE_BITS)] = True
 
-    def _rare_places(self, grams: list[np.ndarray], hashes: np.ndarray) -> list[np.ndarray]:
-        """Where each item's q-grams start, without its most common ones.
+    def _rare_places(self, grams: list[np.ndarray], starts: list[np.ndarray]) -> list[np.ndarray]:
+        """Where each item's different q-grams start, without its most common ones.
 
         An occurrence may share any of the q-grams, so the bound falls by one for
         each that is left out; a third of it stays.
         """
-        kinds, count = np.unique(hashes, return_counts=True)
+        kinds, count = np.unique(np.concatenate([np.empty(0, np.uint32), *grams]), return_counts=True)
         places = []
-        for i, g in enumerate(grams):
+        for i, (g, start) in enumerate(zip(grams, starts, strict=True)):
             spare = int(self.need[i]) - max(1, -(-int(self.need[i]) // 3))
             common_first = np.argsort(-count[np.searchsorted(kinds, g)], kind="stable")
-            places.append(np.sort(common_first[spare:]))
+            places.append(np.sort(start[common_first[spare:]]))
             self.need[i] -= spare
         return places
 
@@ -142,10 +151,25 @@ class PassageIndex:
         codes = folded(text)
         grams = qgram_hashes(codes)
         at = np.flatnonzero(self.known[grams >> np.uint32(32 - _TABLE_BITS)])
+        # Windows overlap by as much as a band can hold, so each band lies wholly in one of them.
+        edges = [(np.searchsorted(at, a), np.searchsorted(at, a + _WINDOW + self.reach)) for a in range(0, len(grams), _WINDOW)]
+        bands = [b for i, j in edges if len(b := self._bands(at[i:j], grams))]
+        return self._confirmed(codes, np.unique(np.concatenate(bands))) if bands else []
+
+    def _bands(self, at: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """The bands in which the q-grams at the places ``at`` of a text reach the bound of an item."""
+        none = np.empty(0, np.int64)
         low = np.searchsorted(self.hashes, grams[at])
         n = np.searchsorted(self.hashes, grams[at], "right") - low
         if not n.any():
-            return []
+            return none
+        at, low, n = (x[n > 0] for x in (at, low, n))
+        # Where a text repeats a q-gram, its first and last place in each stretch as long as a cell fall into all cells that any does.
+        stretch = (at >> _LEAST_SHIFT << 32) + grams[at]
+        first, last = np.unique(stretch, return_index=True)[1], len(at) - 1 - np.unique(stretch[::-1], return_index=True)[1]
+        if len(first) < len(at):
+            kept = np.union1d(first, last)
+            at, low, n = at[kept], low[kept], n[kept]
         entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
         item, place, shift, need = self.entries[entry].T
         cell = (np.repeat(at.astype(np.int32), n) - place) >> shift
@@ -154,10 +178,9 @@ class PassageIndex:
         count = np.bincount(slot, minlength=_SLOTS + 1)
         many = count[slot] + np.maximum(count[slot - 1], count[(slot + 1) & _SLOTS]) >= need
         if not many.any():
-            return []
+            return none
         key = (item[many].astype(np.int64) << _ITEM_SHIFT) + cell[many] + _CELL_ZERO
-        bands = [self._dense(key - side, place[many]) for side in (0, 1)]
-        return self._confirmed(codes, np.unique(np.concatenate(bands)))
+        return np.concatenate([self._dense(key - side, place[many]) for side in (0, 1)])
 
     def _dense(self, key: np.ndarray, place: np.ndarray) -> np.ndarray:
         """The bands with enough shared q-grams; a q-gram of the item counts once however often the text repeats it."""
@@ -201,7 +224,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
 
     Offsets are code points, the end exclusive.  Letter case and the kind of
     white space do not matter; up to a tenth of the item's characters may be
-    edited.  Null and empty texts have no passage; items that are null or
+    edited, fewer in an item that mostly repeats itself.  Null and empty texts have no passage; items that are null or
     shorter than ``Q`` characters have no q-gram and match nothing.  Repeated
     items are each reported.  The benchmark is searched for in passes of at
     most about ``PASS_CHARS`` characters, so what is sent to the executors

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,9 @@ SCRIPTS = [(0, "Latin"), (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "other")
            (0x2000, "other"), (0x3040, "Japanese"), (0x3100, "other"), (0x3400, "Chinese"), (0xA000, "other"), (0xAC00, "Korean"),
            (0xD7B0, "other")]
 _FIRST = np.array([s[0] for s in SCRIPTS])
+_IS_LETTER = np.array([chr(i).isalpha() for i in range(2**16)])
+#: Words whose tokens a worker remembers.
+KNOWN_WORDS = 200_000
 _SYMBOLS = [c.encode() for c in "#*$%&|<>"]
 _FACTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
           "chars_per_token double, byte_share double, token_entropy double, "
@@ -59,9 +62,9 @@ def repeated_lines(text: str) -> int:
 
 
 def script_of(text: str) -> str:
-    """The script with the most characters from U+0041 on; white space, digits and most punctuation lie below."""
+    """The script with the most letters, or ``none`` without any."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    codes = codes[codes > 0x40]
+    codes = codes[_IS_LETTER[np.minimum(codes, 2**16 - 1)] | (codes >= 2**16)]
     if not len(codes):
         return "none"
     n = np.bincount(np.searchsorted(_FIRST, codes, "right") - 1, minlength=len(SCRIPTS))
@@ -74,7 +77,7 @@ def _entropy(counts: np.ndarray) -> float:
 
 
 class Measures:
-    """Facts about texts under two vocabularies; each distinct word of a batch is split into tokens once."""
+    """Facts about texts under two vocabularies; each distinct word is split into tokens once as long as it is remembered."""
 
     def __init__(self, pieces: bytes, bpe: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -87,6 +90,11 @@ class Measures:
         # A token that is part of a character counts as a letter.
         tokens = self.bpe.decode_batch([[i] for i in range(self.bpe.get_vocab_size())], skip_special_tokens=False)
         self.is_mark = np.array([not any(c.isalnum() or c == "\ufffd" for c in t) for t in tokens])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.chars, self.split = np.empty(0, np.int64), (_Split([]), _Split([]))
 
     @classmethod
     def from_files(cls, pieces_path: str, bpe_path: str) -> Measures:
@@ -97,12 +105,15 @@ class Measures:
         return Measures, self.given
 
     def __call__(self, texts: list[str]) -> list:
-        known: defaultdict[bytes, int] = defaultdict(count().__next__)
-        words = [np.fromiter(map(known.__getitem__, t.encode("utf-8", "replace").split()), np.int64) for t in texts]
-        kinds = [w.decode() for w in known]
-        chars = np.array([len(k) for k in kinds], np.int64)
-        split = [(_Split(self.pieces.encode(kinds, num_threads=1) if kinds else []), self.is_byte),
-                 (_Split([e.ids for e in self.bpe.encode_batch_fast([f" {k}" for k in kinds], add_special_tokens=False)]), self.is_mark)]
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        words = [np.fromiter(map(self.known.__getitem__, t.encode("utf-8", "replace").split()), np.int64) for t in texts]
+        new = [w.decode() for w in islice(self.known, len(self.chars), None)]
+        self.chars = chars = np.append(self.chars, np.array([len(w) for w in new], np.int64))
+        if new:
+            self.split[0].add(self.pieces.encode(new, num_threads=1))
+            self.split[1].add([e.ids for e in self.bpe.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)])
+        split = list(zip(self.split, (self.is_byte, self.is_mark), strict=True))
         rows = []
         for text, own in zip(texts, words, strict=True):
             raw = text.encode("utf-8", "replace")
@@ -126,6 +137,12 @@ class _Split:
         self.ids = np.fromiter((i for t in tokens for i in t), np.int64, int(self.sizes.sum()))
         self.starts = np.cumsum(self.sizes) - self.sizes
 
+    def add(self, tokens: list[list[int]]) -> None:
+        """The tokens of the words that come next."""
+        more = _Split(tokens)
+        self.starts = np.append(self.starts, more.starts + len(self.ids))
+        self.sizes, self.ids = np.append(self.sizes, more.sizes), np.append(self.ids, more.ids)
+
     def of(self, words: np.ndarray) -> np.ndarray:
         n = self.sizes[words]
         return self.ids[np.repeat(self.starts[words] - np.cumsum(n) + n, n) + np.arange(n.sum())]
@@ -138,7 +155,7 @@ def _failed() -> Column:
 def rejection_bands(facts: DataFrame) -> DataFrame:
     """Per script, the lowest and highest value of each measure that is kept, from all texts that pass the word rules."""
     names = list(LEAST_SPREAD)
-    quartiles = facts.where(~_failed()).groupBy("script").agg(
+    quartiles = facts.where(~_failed() & (F.col("script") != "none")).groupBy("script").agg(
         *[F.percentile_approx(n, [0.25, 0.75], 10_000).alias(n) for n in names])
     bands = []
     for n in names:
@@ -158,13 +175,14 @@ def rate_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: s
 
     ``base_failed`` marks texts with fewer than 50 words or mostly repeated ones.
     The others are kept if each token measure of both vocabularies lies in the band of their script.
-    Null and empty texts have no words and fail.  Repeated rows are each rated.
+    Null and empty texts have no words and fail, and texts without letters are not kept: what is usual
+    among them says nothing.  Repeated rows are each rated.
     """
     measures = docs.sparkSession.sparkContext.broadcast(Measures.from_files(model_path, bpe_path or second_model()))
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     facts = materialize(map_texts(source, lambda texts: measures.value(texts), _FACTS, ["doc_id"]))
     bands = F.broadcast(rejection_bands(facts))  # a row for each of the scripts above
-    inside = F.lit(True)
+    inside = F.col("script") != "none"
     for n in LEAST_SPREAD:
         inside &= F.col(n).between(F.col(f"low_{n}"), F.col(f"high_{n}"))
     return facts.join(bands, "script", "left").select(

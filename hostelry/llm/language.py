@@ -57,8 +57,9 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
     each = grams.select(F.col(lang).alias("lang"), F.explode(F.arrays_zip("grams", "counts")).alias("g"))
     total = each.groupBy("lang", F.col("g.grams").alias("gram")).agg(F.sum("g.counts").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    return total.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < size).select(
-        "lang", "gram", "rank")
+    # Spark limits each task to the first rows of a language before they are shuffled.
+    best = total.withColumn("number", F.row_number().over(order)).where(F.col("number") <= size)
+    return best.select("lang", "gram", (F.col("number") - 1).alias("rank"))
 
 
 class Profiles:
@@ -97,7 +98,7 @@ class Profiles:
 def identify_languages(docs: DataFrame, profiles: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs`` with lang_pred and score (0 to 1, higher for a closer match).
 
-    Null texts and texts without a letter get ``und`` and 0.  The profiles are
+    Null texts and texts without a letter get ``und`` and 0.  Repeated rows are each judged.  The profiles are
     at most ``PROFILE`` rows a language, and are sent to every executor.
     """
     model = docs.sparkSession.sparkContext.broadcast(Profiles([tuple(r) for r in profiles.collect()]))

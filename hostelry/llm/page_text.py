@@ -1,9 +1,10 @@
 """The main text of web pages, without the template of their site.
 
 Each element of a page is hashed with all it contains.  An element that recurs on
-different pages of a host, or in different articles, is part of the site's template
-and is deleted there.  Elements whose tag, role or class says that they are no article text (menus,
-adverts, forms, comments) go as well, which also serves hosts with few pages.
+different pages of a host is part of the site's template and is deleted there; within
+articles it has to be in most of them, since some may well quote the same paragraph.
+Elements whose tag, role or class says that they are no article text (menus, adverts,
+forms, comments) go as well, which also serves hosts with few pages.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ LEAST_PAGES = 3
 #: Shorter elements of an article may be headings or table cells that different articles have in common.
 LEAST_WORDS = 4
 
-#: Templates with at most so many elements go to every executor; more are joined by shuffling.
-BROADCAST_ELEMENTS = 2_000_000
+#: Within articles it also has to be in so many hundredths of the host's different articles.
+LEAST_ARTICLES_PERCENT = 50
+
+#: Templates with at most so many elements go to every executor; with more, pages are shuffled to meet theirs.
+BROADCAST_ELEMENTS = 500_000
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
@@ -188,35 +192,40 @@ def _digest(html: str) -> int:
     return xxhash.xxh3_64_intdigest(html.encode("utf-8", "replace")) - 2**63
 
 
-def page_elements(html: str) -> list[tuple[int, int]]:
-    """The elements of a page that may be template, each with a digest that stands for the article it is in, or the page.
+def page_elements(html: str) -> list[tuple[int, int, bool]]:
+    """The elements around a page's own text that may be template: digest, context, and whether that is an article.
 
-    For an article it is that of its longest block, which edited copies mostly share.
+    The context stands for the article that an element is in, or for the page.  For an article it is the digest
+    of its longest block, which edited copies mostly share.
     """
     words: dict[tuple[int, int | None], int] = {}
     longest: dict[int | None, str] = {}
-    for text, _, around, article in page_blocks(html):
+    for text, _, around, article in _own_blocks(html):
         longest[article] = max(longest.get(article, ""), text, key=len)
         for element in around:
             words[element, article] = words.get((element, article), 0) + len(text.split())
     digests = {a: _digest(html if a is None else text) for a, text in longest.items()}
-    return [(e, digests[a]) for (e, a), n in words.items() if a is None or n >= LEAST_WORDS]
+    return [(e, digests[a], a is not None) for (e, a), n in words.items() if a is None or n >= LEAST_WORDS]
 
 
-def _own_text(html: str) -> list[tuple[str, list[int]]]:
+def _own_blocks(html: str) -> list[tuple[str, bool, list[int], int | None]]:
     """The blocks to choose from: those in an article if there are any, else all."""
     blocks = page_blocks(html)
     inside = any(b[1] for b in blocks)
-    return [(b[0], b[2]) for b in blocks if b[1] or not inside]
+    return [b for b in blocks if b[1] or not inside]
 
 
 def site_templates(elements: DataFrame) -> DataFrame:
-    """(host, element): the elements that recur on different pages, or in different articles, of each host.
+    """(host, element): the elements that recur on different pages, or in most of the different articles, of each host.
 
-    ``elements`` has host, element and context, the digest of the page or article.  Copies of one count once.
+    ``elements`` has host, element, context (the digest of the page or article) and inside (whether it is
+    an article).  Copies of one count once.
     """
-    each = elements.select("host", "element", "context").distinct()
-    return each.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES).drop("n")
+    each = elements.select("host", "element", "context", "inside").distinct()
+    counts = each.groupBy("host", "element", "inside").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    articles = each.where("inside").select("host", "context").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    enough = ~F.col("inside") | (100 * F.col("n") >= LEAST_ARTICLES_PERCENT * F.col("articles"))
+    return counts.join(articles, "host", "left").where(enough).select("host", "element").distinct()
 
 
 def extract_text(pages: DataFrame, keep: list[str], url: str = "url", html: str = "html") -> DataFrame:
@@ -232,17 +241,20 @@ def extract_text(pages: DataFrame, keep: list[str], url: str = "url", html: str
     source = pages.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), host.alias("host"), F.col(f"`{html}`").alias("html"))
     # Pages are parsed once for the templates and once for their text, which costs less than keeping all blocks between.
     listed = map_texts(source.where("host is not null"), lambda texts: [[page_elements(t) for t in texts], [_digest(t) for t in texts]],
-                       "elements array<struct<element: long, context: long>>, page long", ["host"], "html")
-    page = F.xxhash64("host", "page").alias("page")
-    elements = materialize(listed.select(F.xxhash64("host").alias("host"), page, F.inline("elements")).distinct())
+                       "elements array<struct<element: long, context: long, inside: boolean>>, page long", ["host"], "html")
+    site, page = F.xxhash64("host").alias("site"), F.xxhash64("host", "page").alias("page")
+    elements = materialize(listed.select(site.alias("host"), page, F.inline("elements")).distinct())
     templates = materialize(site_templates(elements))
-    if templates.count() <= BROADCAST_ELEMENTS:
-        templates = F.broadcast(templates)
-    found = materialize(elements.join(templates, ["host", "element"]).groupBy("page").agg(F.collect_set("element").alias("template")))
 
-    blocks = map_texts(source, lambda texts: [[_own_text(t) for t in texts], [_digest(t) for t in texts]],
+    blocks = map_texts(source, lambda texts: [[[(b[0], b[2]) for b in _own_blocks(t)] for t in texts], [_digest(t) for t in texts]],
                        "blocks array<struct<text: string, around: array<long>>>, page long", ["row", "host"], "html")
-    placed = blocks.select("row", "blocks", page).join(found, "page", "left")
+    blocks = blocks.select("row", "blocks", site, page)
+    if templates.count() <= BROADCAST_ELEMENTS:
+        by_site = templates.groupBy(F.col("host").alias("site")).agg(F.collect_list("element").alias("template"))
+        placed = blocks.join(F.broadcast(by_site), "site", "left")
+    else:
+        found = elements.join(templates, ["host", "element"]).groupBy("page").agg(F.collect_set("element").alias("template"))
+        placed = blocks.join(materialize(found), "page", "left")
     template = F.coalesce("template", F.array().cast("array<long>"))
     own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], template))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")

@@ -115,9 +115,10 @@ class Pieces:
         pieces = [None if i in special or model.is_byte(i) else model.id_to_piece(i) for i in ids]
         return cls(pieces, scores, byte_ids)
 
-    def _ends(self, text: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """For each place after a byte and each length, the id of the piece that ends there, or -1."""
+    def _ends(self, text: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each place after a byte and each length, the id of the piece that ends there, or -1; and whether pieces cross it."""
         ids = np.full((len(text) + 1, self.longest), -1, np.int32)
+        crossed = np.zeros(len(text) + 2, np.int32)
         ids[1:, 0] = self.byte_ids[text]
         start = np.arange(len(text))
         state = np.zeros(len(text), np.int32)
@@ -130,14 +131,20 @@ class Pieces:
             value = self.trie.value[state]
             full = value >= 0
             ids[start[full] + n + 1, n] = value[full]
-        return ids
+            crossed[start[full] + 1] += 1
+            crossed[start[full] + n + 1] -= 1
+        return ids, np.cumsum(crossed)[:-1] > 0
 
     def split(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all parts in a row, and how many each part has."""
         size = np.array([len(p) for p in parts], np.int64)
         text = np.frombuffer(b"".join(parts), np.uint8)
         begin = np.cumsum(size) - size
-        ids = self._ends(text, np.repeat(begin + size, size))
+        ids, crossed = self._ends(text, np.repeat(begin + size, size))
+        # What lies between places that no piece crosses is split on its own, so a long text without blanks is many short parts.
+        crossed[begin[size > 0]] = False
+        part_begin, begin = begin, np.flatnonzero(~crossed[:-1])
+        size = np.diff(np.append(begin, len(text)))
         best = np.zeros(len(text) + 1, np.float32)
         taken = np.zeros(len(text) + 1, np.int16)
         order = np.argsort(-size, kind="stable")
@@ -155,15 +162,16 @@ class Pieces:
             best[start + n] = total[rows, choice]
             taken[start + n] = choice + 1
         ends = np.zeros(len(text) + 1, bool)
-        place, floor = (begin + size)[size > 0], begin[size > 0]
+        place, floor = begin + size, begin
         while len(place):
             ends[place] = True
             place = place - taken[place]
             going = place > floor
             place, floor = place[going], floor[going]
         at = np.flatnonzero(ends)
-        counts = np.add.reduceat(np.append(ends[1:], False), begin) if len(parts) else size
-        return ids[at, taken[at] - 1], np.where(size > 0, counts, 0)
+        upto = np.concatenate([np.cumsum(ends), [0]])
+        part_end = part_begin + np.array([len(p) for p in parts], np.int64)
+        return ids[at, taken[at] - 1], upto[part_end] - upto[part_begin]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts in a row, and how many each text has."""
@@ -200,7 +208,7 @@ def encode_texts(docs: DataFrame, model_path: str, keep: list[str], text: str =
     """The columns ``keep`` of ``docs`` with piece_ids, n_pieces, n_byte_pieces and restored.
 
     ``restored`` says whether decoding gives back the very text.  Null and empty
-    texts have no pieces.  The vocabulary, whose size does not depend on the
+    texts have no pieces.  Repeated rows are each encoded.  The vocabulary, whose size does not depend on the
     documents, is read on the driver and sent to every executor.
     """
     model = docs.sparkSession.sparkContext.broadcast(Pieces.from_model(model_path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from hostelry.llm import page_text
 from hostelry.llm.archives import read_archives, write_archives
 from hostelry.llm.page_text import extract_text
 
@@ -41,6 +42,21 @@ def test_template_inside_articles_goes(spark):
     assert _texts(spark, rows) == want | {10 + i: "A notice for all\nThis whole article is published on many pages" for i in range(4)}
 
 
+def test_a_paragraph_that_some_articles_share_stays(spark):
+    license_line = "<p>Released under the terms of a public license</p>"
+    rows = [(i, f"http://a.example/{i}", f"<article><p>This is the long body of article {i}</p>{license_line if i < 4 else ''}</article>") for i in range(10)]
+    want = {i: f"This is the long body of article {i}" + ("\nReleased under the terms of a public license" if i < 4 else "") for i in range(10)}
+    assert _texts(spark, rows) == want
+
+
+def test_pages_are_shuffled_to_many_templates(spark, monkeypatch):
+    rows = [(i, f"http://a.example/{i}", f"<div>Winter sale</div><p>Body {i}") for i in range(5)] + [(9, None, "<div>Winter sale</div>"), (8, "x", "é " * 200_000)]
+    want = {i: f"Body {i}" for i in range(5)} | {9: "Winter sale", 8: ("é " * 200_000).strip()}
+    assert _texts(spark, rows) == want
+    monkeypatch.setattr(page_text, "BROADCAST_ELEMENTS", 0)
+    assert _texts(spark, rows) == want
+
+
 def test_template_on_few_pages_of_a_large_host_goes(spark):
     rows = [(i, f"http://a.example/{i}", ("<div>Winter sale</div>" if i < 3 else "") + f"<p>Body {i}") for i in range(200)]
     assert _texts(spark, rows) == {i: f"Body {i}" for i in range(200)}

@@ -48,6 +48,22 @@ def test_passages_are_found_with_edits_and_in_place(spark, odd_docs, no_docs):
     assert benchmark_leaks.find_passages(odd_docs, bench.where("false"), ["doc_id"]).count() == 0
 
 
+def test_rows_of_dashes_match_only_their_own_item():
+    items = [(i, f"Question {i} {'-' * 60} which one of {i * 7919} is right {'-' * 40} end") for i in range(100)]
+    index = benchmark_leaks.PassageIndex([*items, (100, "-" * 50)])
+    assert index.find("- " * 20_000) == [] and {h[0] for h in index.find("-" * 5000)} == {100}
+    found = index.find("-" * 40 + " " + items[5][1] + " " + "- " * 3000)
+    assert (5, 41, 41 + len(items[5][1]), 0) in found
+
+
+def test_a_passage_across_windows_is_found(monkeypatch):
+    passage = "Which of these seven rivers flows north into the sea, and how long does the water take from its spring?"
+    index = benchmark_leaks.PassageIndex([(1, passage)])
+    monkeypatch.setattr(benchmark_leaks, "_WINDOW", 64)
+    for before in range(0, 200, 17):
+        assert index.find("x" * before + passage + " and so on" * 30) == [(1, before, before + len(passage), 0)]
+
+
 def test_alignment_is_the_edit_distance():
     rng = np.random.default_rng(3)
     for _ in range(60):
@@ -105,7 +121,7 @@ def test_pieces_score_best_and_come_back(spark, odd_docs, no_docs, documents):
             score.append(max(ways))
         return score[-1]
 
-    texts = ["", " ", "  two  blanks ", "tab\tnew\n\nline", "▁ marker ▁▁", "日本語 😀", "a" * 500]
+    texts = ["", " ", "  two  blanks ", "tab\tnew\n\nline", "▁ marker ▁▁", "日本語 😀", "a" * 500, "".join(map(chr, range(0x4E00, 0x9000))) * 10]
     ids, counts = model.encode(texts)
     assert model.decode(ids, counts) == texts
     for part in (b" unbelievable", " Straße".encode(), b" aaaaaaaaaa", " \x00é😀".encode()):
@@ -125,6 +141,13 @@ def test_fertility_counts_words_and_rejects_symbols(odd_docs, no_docs):
     assert fertility.rate_texts(no_docs, pieces.default_model()).count() == 0
 
 
+def test_texts_without_letters_are_not_kept(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, 200))) for _ in range(60)] + [" ".join("".join(map(chr, x)) for x in rng.integers(0x2580, 0x25A0, (200, 5))) for _ in range(60)]
+    rows = fertility.rate_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), pieces.default_model()).collect()
+    assert len(rows) == 120 and not any(r.kept or r.base_failed for r in rows)
+
+
 def test_fertility_rejects_words_among_symbols(spark, sf_small, documents):
     labels = {r.doc_id: r.quality for r in read_table(spark, sf_small, "labels").collect()}
     rows = [r for r in fertility.rate_texts(documents, pieces.default_model()).collect() if r.doc_id in labels and not r.base_failed]
