@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostelry.llm import benchmark_leaks, language, near_duplicates, pieces, secrets
-from hostelry.llm.common import read_table
+from hostelry.llm.common import materialize, read_table
 from hostelry.session import work_folder
 
 #: Below this score a text is further from every language than any prose: half its n-grams would be at random places.
@@ -29,9 +29,12 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents without near duplicates of one with a smaller id."""
-    spare = near_duplicates.near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT).where("not kept").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near duplicates of one with a smaller id; of rows that repeat an id, one stays."""
+    found = near_duplicates.near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT)
+    ids = materialize(found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("doc_id is not null and (n > 1 or not kept)"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    once = docs.join(ids.where("kept").select("doc_id"), "doc_id", "left_semi").select(columns).dropDuplicates(["doc_id"])
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(columns).unionByName(once)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
