@@ -10,6 +10,7 @@ Everything here is a Spark column expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,8 +55,16 @@ WEAK = (
     Kind("bare", "long run", r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     Kind("endpoint", "assigned", r"""(?i)(?<![A-Za-z0-9])(?:https?|ftp|ssh|amqp|redis|mongodb|mysql|postgres(?:ql)?|jdbc:[a-z]+)://[^\s"'<>]+|(?<![A-Za-z0-9])(?:host|hostname|server|endpoint)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,}"""),
 )
+#: The kinds that name an account, and those that open it.
+NAMES, KEYS = ("identifier", "access"), ("assign", "hex", "key", "bare")
+#: Items in the short arrays of a pass over many.
+STRETCH = 64
+
 _ORDER = [k.name for k in (*BASE, *WEAK)]
-_SPANS = "array<struct<start: int, rank: int, stop: int>>"
+_BASE_NAMES = [k.name for k in BASE]
+_SPAN = "struct<start: int, rank: int, stop: int>"
+_SPANS = f"array<{_SPAN}>"
+_FAR = 2**30
 
 
 def _matches(text: Column, kind: Kind) -> Column:
@@ -67,31 +76,72 @@ def _matches(text: Column, kind: Kind) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(kind.group)).alias("value")))
 
 
+def _scanned(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step`` makes of each item in turn, as an array of ``kind``; it gets a state and an item and returns the next state too.
+
+    Appending to an array copies it.  So results are gathered in short arrays, which are then joined.
+    """
+    def one(now: Column, item: Column) -> Column:
+        state, made = step(now["state"], item)
+        return F.struct(state.alias("state"), F.array_append(now["made"], made).alias("made"))
+
+    def stretch(now: Column, part: Column) -> Column:
+        begin = F.struct(now["state"].alias("state"), F.array().cast(f"array<{kind}>").alias("made"))
+        return F.aggregate(part, begin, one, lambda end: F.struct(end["state"].alias("state"), F.array_append(now["made"], end["made"]).alias("made")))
+
+    begin = F.struct(start.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("made"))
+    return F.flatten(F.aggregate(_stretches(items), begin, stretch, lambda end: end["made"]))
+
+
+def _stretches(items: Column) -> Column:
+    """``items`` in arrays of at most ``STRETCH``."""
+    def cut(known: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(known) - 1, F.lit(0)) / STRETCH).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(known, i * STRETCH + 1, STRETCH))
+
+    # An expression within a function is worked out for each of its items; as an item itself it is worked out once.
+    return F.transform(F.array(items), cut)[0]
+
+
 def _spans(matches: Column, kind: Kind) -> Column:
     """Where the matches lie: each starts after all gaps and matches before it."""
-    rank = _ORDER.index(kind.name)
-
-    def add(state: Column, m: Column) -> Column:
-        start = state["at"] + F.char_length(m["gaps"])
+    def place(at: Column, m: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(m["gaps"])
         stop = start + F.char_length(m["found"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"))
-        long_enough = F.char_length(m["value"]) >= kind.least
-        return F.struct(stop.alias("at"), F.when(long_enough, F.array_append(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+        span = F.struct(start.alias("start"), F.lit(_ORDER.index(kind.name)).alias("rank"), stop.alias("stop"))
+        return stop, F.when(F.char_length(m["value"]) >= kind.least, span)
 
-    none = F.array().cast(_SPANS)
     parts = F.arrays_zip(matches["found"].alias("found"), F.slice(matches["gaps"], 1, F.size(matches["found"])).alias("gaps"),
                          matches["value"].alias("value"))
-    walked = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(matches.isNotNull(), walked).otherwise(none)
+    return F.when(matches.isNotNull(), F.array_compact(_scanned(parts, F.lit(0), place, _SPAN))).otherwise(F.array().cast(_SPANS))
+
 
+def _is(span: Column, names: Sequence[str]) -> Column:
+    return span["rank"].isin([_ORDER.index(n) for n in names])
 
-def _near(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] - span["stop"] <= SCOPE) & (span["start"] - o["stop"] <= SCOPE))
 
+def _within(spans: Column, names: Sequence[str], scope: int) -> Column:
+    """For each of the sorted ``spans``, whether one of the kinds ``names`` lies less than ``scope`` characters from it.
+
+    Of those that start before a span, the one that reaches furthest is the nearest; of those that start
+    after it, the first.  So one pass each way looks at every span once.
+    """
+    before = _scanned(spans, F.lit(-_FAR), lambda reach, s: (
+        F.when(_is(s, names), F.greatest(reach, s["stop"])).otherwise(reach), s["start"] - reach < scope), "boolean")
+    after = _scanned(F.reverse(spans), F.lit(_FAR), lambda first, s: (
+        F.when(_is(s, names), s["start"]).otherwise(first), first - s["stop"] < scope), "boolean")
+    return F.transform(F.arrays_zip(before.alias("a"), F.reverse(after).alias("b")), lambda x: x["a"] | x["b"])
 
-def _apart(span: Column, others: Column) -> Column:
-    return ~F.exists(others, lambda o: (o["start"] < span["stop"]) & (span["start"] < o["stop"]))
+
+def _linked(spans: Column) -> Column:
+    """The base spans, and the weak ones that stand near their complements."""
+    near = F.arrays_zip(spans.alias("span"), _within(spans, NAMES, SCOPE + 1).alias("name"), _within(spans, KEYS, SCOPE + 1).alias("key"))
+
+    def counts(x: Column) -> Column:
+        return (_is(x["span"], _BASE_NAMES) | _is(x["span"], ["identifier"]) & x["key"] | _is(x["span"], ["key", "bare"]) & x["name"]
+                | _is(x["span"], ["endpoint"]) & x["key"] & x["name"])
+
+    return F.transform(F.filter(near, counts), lambda x: x["span"])
 
 
 def with_secret_spans(df: DataFrame, text: str, base: str, spans: str) -> DataFrame:
@@ -100,18 +150,13 @@ def with_secret_spans(df: DataFrame, text: str, base: str, spans: str) -> DataFr
     signed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), body.alias("body"),
                        *[sign(body).alias(name) for name, sign in SIGNS.items()])
     found = signed.select("row", *[_matches(F.col("body"), k).alias(k.name) for k in kinds])
-    placed = found.select("row", *[_spans(F.col(k.name), k).alias(k.name) for k in kinds])
-    placed = placed.select("row", "identifier", "endpoint", "access", F.concat("key", "bare").alias("key"),
-                           F.array_sort(F.concat(*[F.col(k.name) for k in BASE])).alias("base"),
-                           F.concat("assign", "hex").alias("strong"))
-
-    new = {n: F.filter(n, lambda s: _apart(s, F.col("base"))) for n in ("identifier", "key", "endpoint")}
-    parts = placed.select("row", "base", *[c.alias(n) for n, c in new.items()],
-                          F.concat("identifier", "access").alias("names"), F.concat("key", "strong").alias("keys"))
-    names, keys = F.col("names"), F.col("keys")
-    linked = F.concat(F.filter("identifier", lambda s: _near(s, keys)), F.filter("key", lambda s: _near(s, names)),
-                      F.filter("endpoint", lambda s: _near(s, keys) & _near(s, names)))
-    return parts.select("row.*", F.col("base").alias(base), F.array_sort(F.concat("base", linked)).alias(spans))
+    placed = found.select("row", F.array_sort(F.concat(*[_spans(F.col(k.name), k) for k in BASE])).alias("base"),
+                          F.concat(*[_spans(F.col(k.name), k) for k in WEAK]).alias("weak"))
+    both = F.array_sort(F.concat("base", "weak"))
+    # A weak part that overlaps a base one is the same string.
+    apart = F.filter(F.arrays_zip(both.alias("span"), _within(both, _BASE_NAMES, 0).alias("hit")), lambda x: _is(x["span"], _BASE_NAMES) | ~x["hit"])
+    linked = _linked(F.transform(apart, lambda x: x["span"]))
+    return placed.select("row.*", F.col("base").alias(base), F.when(F.size("weak") > 0, linked).otherwise(F.col("base")).alias(spans))
 
 
 def _written(spans: str) -> Column:
@@ -139,16 +184,23 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span, or run of overlapping ones, replaced by a mask."""
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        new = F.struct(s["stop"].alias("at"), F.concat(state["out"], between, F.lit(MASK)).alias("out"))
-        inside = F.struct(F.greatest(state["at"], s["stop"]).alias("at"), state["out"].alias("out"))
-        return F.when(s["start"] >= state["at"], new).otherwise(inside)
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    """``text`` with each of the sorted ``spans``, or run of overlapping ones, replaced by a mask."""
+    def between(at: Column, s: Column) -> tuple[Column, Column]:
+        gap = F.struct(at.alias("start"), s["start"].alias("stop"))
+        return F.greatest(at, s["stop"]), F.when(s["start"] >= at, gap)
+
+    end = F.array_max(F.transform(spans, lambda s: s["stop"]))
+    gaps = F.concat(F.array_compact(_scanned(spans, F.lit(0), between, "struct<start: int, stop: int>")),
+                    F.array(F.struct(end.alias("start"), F.char_length(text).alias("stop"))))
+
+    def cut(part: Column) -> Column:
+        # The place of a character is counted from the start of a string, so gaps are cut from a short piece of the text.
+        first, last = part[0]["start"], F.element_at(part, -1)["stop"]
+        piece = F.struct(F.substring(text, first + 1, last - first).alias("text"), first.alias("at"))
+        return F.transform(F.array(piece), lambda p: F.transform(
+            part, lambda g: F.substring(p["text"], g["start"] - p["at"] + 1, g["stop"] - g["start"])))[0]
+
+    return F.when(F.size(spans) > 0, F.array_join(F.flatten(F.transform(_stretches(gaps), cut)), MASK)).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -99,6 +99,16 @@ def test_secrets_and_linked_parts(spark, odd_docs, no_docs):
     assert one == "é [SECRET] x"
 
 
+def test_long_lists_of_linked_parts(spark):
+    # The credentials are made up for the test.
+    line = "user = alice pwd = hunter22!x\n"
+    docs = spark.createDataFrame([(1, line * 3000), (2, "user = alice\n" * 3000)], "doc_id int, text string")
+    spans = {r.doc_id: r.spans for r in secrets.scan_secrets(docs).collect()}
+    lines = [len(line) * i for i in range(3000)]
+    assert spans == {1: ",".join(f"identifier:{a}:{a + 12},key:{a + 13}:{a + 29}" for a in lines), 2: ""}
+    assert secrets.mask_secrets(docs.where("doc_id = 1")).first().text == "[SECRET] [SECRET]\n" * 3000
+
+
 def test_linked_parts_with_prefixed_names(spark):
     # The credential is made up for the test.
     text = "DB_HOST=db.example.com\nDB_USER=admin\nDB_PASS=hunter22x\n"
