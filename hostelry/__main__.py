@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from hostelry.plans import (analytics, bookings, buckets, changes, documents, exports, forecast, generate, graph, invoices, model, reports,
-                            search_index, stays, stored, streams, text)
+from hostelry.plans import (analytics, bookings, buckets, changes, documents, exports, forecast, generate, graph, invoices, model, persons,
+                            rebuild, reports, search_index, stays, stored, streams, text)
 
-MODULES = (stays, bookings, buckets, graph, text, search_index, documents, exports, invoices, reports, forecast, analytics, model, generate,
+MODULES = (stays, bookings, buckets, graph, text, search_index, documents, exports, invoices, reports, forecast, analytics, model, generate, persons, rebuild,
            stored, changes, streams)
 
 

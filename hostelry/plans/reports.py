@@ -222,14 +222,18 @@ def _identity_name(c):
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(c), "ё", "е"), r"\s+", " "))
 
 
-def guest_identity_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pairs of guest ids whose cards share an identity (names, birth date, document number)."""
-    r = registrations(spark, base_dir, ("client_id", "card")).where(F.col("client_id").isNotNull())
-    c = F.col("card")
+def guest_identities(registrations: DataFrame) -> DataFrame:
+    """client_id and identity (names, birth date, document number) of every card that has all of them, each pair once."""
+    r, c = registrations.where(F.col("client_id").isNotNull()), F.col("card")
     ident = r.select("client_id", _identity_name(c["last_name"]).alias("ln"), _identity_name(c["given_names"]).alias("gn"),
                      c["birth_date"].alias("bd"), c["document_number"].alias("dn")).where(
         F.col("ln").isNotNull() & F.col("gn").isNotNull() & F.col("bd").isNotNull() & F.col("dn").isNotNull())
-    ident = ident.select("client_id", F.sha2(F.to_json(F.struct("ln", "gn", "bd", "dn")), 256).alias("identity")).distinct()
+    return ident.select("client_id", F.sha2(F.to_json(F.struct("ln", "gn", "bd", "dn")), 256).alias("identity")).distinct()
+
+
+def guest_identity_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of guest ids whose cards share an identity (names, birth date, document number)."""
+    ident = guest_identities(registrations(spark, base_dir, ("client_id", "card")))
     a = ident.select(F.col("client_id").alias("client_a"), "identity")
     b = ident.select(F.col("client_id").alias("client_b"), "identity")
     return a.join(b, "identity").where(F.col("client_a") < F.col("client_b")).groupBy("client_a", "client_b").agg(

@@ -71,9 +71,14 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> str:
     path = new_path(folder, max(committed(spark, folder), default=-1) + 1)
     for name, df in tables.items():
         df.write.parquet(f"{path}/{name}")
+    commit(spark, path)
+    return path
+
+
+def commit(spark: SparkSession, path: str) -> None:
+    """Let readers see the version that was written to ``path``."""
     fs, marker, _ = _path(spark, f"{path}/_SUCCESS")
     fs.create(marker).close()
-    return path
 
 
 def read_latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
