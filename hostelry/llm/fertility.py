@@ -35,7 +35,7 @@ SCRIPTS = [(0, "Latin"), (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "other")
 _FIRST = np.array([s[0] for s in SCRIPTS])
 _IS_LETTER = np.array([chr(i).isalpha() for i in range(2**16)])
 #: Words whose tokens a worker remembers.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 _SYMBOLS = [c.encode() for c in "#*$%&|<>"]
 _FACTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
           "chars_per_token double, byte_share double, token_entropy double, "
@@ -107,7 +107,8 @@ class Measures:
     def __call__(self, texts: list[str]) -> list:
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        words = [np.fromiter(map(self.known.__getitem__, t.encode("utf-8", "replace").split()), np.int64) for t in texts]
+        raws = [t.encode("utf-8", "replace") for t in texts]
+        words = [np.fromiter(map(self.known.__getitem__, r.split()), np.int64) for r in raws]
         new = [w.decode() for w in islice(self.known, len(self.chars), None)]
         self.chars = chars = np.append(self.chars, np.array([len(w) for w in new], np.int64))
         if new:
@@ -115,8 +116,7 @@ class Measures:
             self.split[1].add([e.ids for e in self.bpe.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)])
         split = list(zip(self.split, (self.is_byte, self.is_mark), strict=True))
         rows = []
-        for text, own in zip(texts, words, strict=True):
-            raw = text.encode("utf-8", "replace")
+        for text, raw, own in zip(texts, raws, words, strict=True):
             facts = [len(own), int(chars[own].sum()), sum(map(raw.count, _SYMBOLS)), repeated_lines(text), repeated_words(own),
                      script_of(text)]
             for tokens, special in split:
