@@ -17,8 +17,6 @@ from hostelry.session import work_folder
 LEAST_LANGUAGE_SCORE = 0.25
 #: Texts that share so many hundredths of their shingles are near duplicates.
 NEAR_DUPLICATE_PERCENT = 80
-#: Ids of duplicates that are broadcast at most, about 30 MB.
-MOST_SENT = 1_000_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -31,20 +29,15 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents without near duplicates of one with a smaller id; of rows that repeat an id, one stays.
-
-    Up to ``MOST_SENT`` ids are sent to where the documents are; with more, the documents are shuffled.
-    """
-    found = near_duplicates.near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT)
-    seen = found.where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-    ids = materialize(seen.where("n > 1 or not kept").select("doc_id", "kept"))
-    listed, repeated = ids.agg(F.count("*"), F.count_if("kept")).first()
-    ids = F.broadcast(ids) if listed <= MOST_SENT else ids
+    """The documents without near duplicates of one with a smaller id; of rows that repeat an id, one stays and is judged by its text."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    single = docs.join(ids, "doc_id", "left_anti").select(columns)
-    if not repeated:
-        return single
-    return single.unionByName(docs.join(ids.where("kept"), "doc_id", "left_semi").select(columns).dropDuplicates(["doc_id"]))
+    counted = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+    repeated = materialize(counted.where("n > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        once = materialize(docs.join(repeated, "doc_id", "left_semi").select(columns).dropDuplicates(["doc_id"]))
+        docs = docs.join(repeated, "doc_id", "left_anti").select(columns).unionByName(once)
+    spare = near_duplicates.near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT).where("not kept").select("doc_id").distinct()
+    return docs.join(spare, "doc_id", "left_anti").select(columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
