@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +29,8 @@ from hostelry.session import work_folder
 #: Payloads from this size on are stored once; later copies refer to them.
 LEAST_SHARED = 1000
 SHARD_BYTES = 64 * 2**20
-FILE_BYTES = 256 * 2**20
+#: Compressed; a shard's pages shrink to about a quarter or less and fill one or more files.
+FILE_BYTES = 8 * 2**20
 #: Id ranges that are weighed to find the shards' bounds.
 CELLS = 16_384
 #: Pages carry no time of their own, and the time of writing would change the files.
@@ -88,21 +90,30 @@ class _File:
         return self.name, self.records, self.size, self.sha1.hexdigest()
 
 
-def _shards(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``shard``: ranges of ids with about equal payload bytes, the same however the rows are dealt out."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // CELLS))
-    cell = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / F.lit(width)), F.lit(0)).cast("int")
-    weights = np.zeros(CELLS, np.int64)
-    for i, n in pages.groupBy(cell.alias("cell")).agg(F.sum(F.col("payload_bytes") + 1000)).collect():
-        weights[i] = n
-    shards = ((np.cumsum(weights) - weights) // SHARD_BYTES).astype(np.int32)
-    return pages.withColumn("shard", F.element_at(F.lit(shards), cell + 1))
+def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """``pages`` with ``shard``: ranges of ids with about equal payload bytes, the same however the rows are dealt out.
 
-
-def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+    Ids with the smallest hashes bound the cells that are weighed, so cells are narrow where ids are dense.
+    Pages without an id are spread over the cells by their address.
+    """
+    placed = pages.withColumn("place", F.coalesce("page_id", F.xxhash64("url")).cast("double"))
+    picked = placed.select("place").distinct().orderBy(F.xxhash64("place"), "place").limit(CELLS - 1).collect()
+    bounds = [-np.inf, *sorted(r.place for r in picked), np.inf]
+    cells = Bucketizer(splits=bounds if picked else [-np.inf, 0.0, np.inf], inputCol="place", outputCol="cell").transform(placed)
+    weights = np.zeros(CELLS + 1, np.int64)
+    for i, n in cells.groupBy("cell").agg(F.sum(F.col("payload_bytes") + 1000)).collect():
+        weights[int(i)] = n
+    shards = ((np.cumsum(weights) - weights) // shard_bytes).astype(np.int32)
+    return cells.withColumn("shard", F.element_at(F.lit(shards), F.col("cell").cast("int") + 1)).drop("place", "cell")
+
+
+def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html",
+                   shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write a record for each page to the new ``folder`` and return the manifest.
 
+    A task sorts and writes about ``shard_bytes`` of payload, and starts a new file once
+    one holds ``file_bytes`` compressed.  Raise both for fewer and larger files.
+
     The payload is the page in UTF-8; a null one is empty.  Of equal payloads of at
     least ``LEAST_SHARED`` bytes the one with the largest id is stored and the others
     refer to it.  Pages without an id are always stored whole.  Repeated rows each
@@ -115,7 +126,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                           F.octet_length(body).cast("long").alias("payload_bytes"), F.sha1(body.cast("binary")).alias("digest"))
     copies = materialize(source.where(F.col("payload_bytes") >= LEAST_SHARED).groupBy("digest")
                          .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    placed = _shards(source)
+    placed = _shards(source, shard_bytes)
     # Pages are shuffled once, to their shard.  What their copies refer to comes along as rows without a page, sorted first.
     links = placed.where(F.col("payload_bytes") >= LEAST_SHARED).select("shard", "digest").distinct().join(copies, "digest")
     none = F.lit(None).cast("string")
@@ -128,7 +139,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         for batch in batches:
             columns = [c.to_pylist() for c in batch.columns[:4]] + [batch.column(4), batch.column(5).to_pylist()]
             for at, is_page, page, uri, text, digest in zip(*columns, strict=True):
-                if file and (at != shard or file.size >= FILE_BYTES):
+                if file and (at != shard or file.size >= file_bytes):
                     done.append(file.close())
                     file, number = None, number + 1
                 if at != shard:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+from collections import Counter
 
 from hostelry.llm import page_text
 from hostelry.llm.archives import read_archives, write_archives
@@ -85,3 +87,18 @@ def test_archives_come_back_and_are_the_same_each_time(spark, tmp_path):
     assert sorted(got, key=str) == sorted(want, key=str)
     write_archives(_pages(spark, []), f"file://{tmp_path}/none")
     assert read_archives(spark, f"file://{tmp_path}/none").count() == 0
+
+
+def test_archives_are_even_and_roll_by_size_whatever_the_ids(spark, tmp_path):
+    rng = random.Random(8)
+    ids = [*range(300), 10**17, *[None] * 100]
+    rows = [(i, f"http://a/{n}", "".join(rng.choices("abcdefgh", k=4000))) for n, i in enumerate(ids)]
+    folder = f"file://{tmp_path}/even"
+    files = write_archives(_pages(spark, rows), folder, shard_bytes=200_000, file_bytes=30_000).collect()
+    shards = Counter()
+    for f in files:
+        shards[f.path.split("-")[1]] += f.records
+        assert f.bytes < 35_000
+    assert sum(shards.values()) == 401 and 9 <= len(shards) <= 12 and max(shards.values()) <= 45
+    assert len(files) >= 2 * len(shards)
+    assert read_archives(spark, folder).where("payload is not null").count() == 401
