@@ -4,14 +4,16 @@ Each text becomes the set of its distinct shingles (runs of ``WORDS`` words) as
 64-bit hashes.  Texts with equal sets are one class.  The work then runs on
 classes:
 
-1. Hash minima under many universal hash functions, cut into bands.  Classes
-   that share a band belong to one neighbourhood (connected components of the
-   band links), so every pair to compare lies inside a neighbourhood.
-2. A neighbourhood is dealt out in blocks of at most about ``BLOCK`` classes,
-   and each pair of blocks is compared in a task of its own.  Pairs whose
-   signatures agree enough are confirmed on the full sets.  A task returns only
-   links that join two groups it had not joined yet, so its output is smaller
-   than its input however alike the texts are.
+1. Hash minima under many universal hash functions, cut into bands.  Of the
+   classes with an equal band the smallest is the hub, and classes with a common
+   hub are compared.  Near ones form a cell: those that reach the same smallest
+   hub in two steps.  A chain of texts, each like the next, so has many cells.
+2. A cell is dealt out in blocks of about ``BLOCK`` classes.  The pairs within a
+   block, and those between two blocks, are compared in a task each; a text goes
+   to the blocks of its own cell and of cells that it has a hub in common with.
+   Pairs whose signatures agree enough are confirmed on the full sets.  A task
+   returns only links that join two groups it had not joined yet, so its output
+   is smaller than its input however alike the texts are.
 3. Connected components of the confirmed links.
 
 Bands are as long as the threshold allows: a pair at the threshold is missed with a
@@ -112,7 +114,9 @@ def _linked(size_a: int, size_b: int, common: int, percent: int) -> bool:
 
 def _links(group: dict, percent: int) -> list[tuple[int, int]]:
     """Confirmed links within one block, or between the two blocks of a pair, that join new groups."""
-    ids, side = group["id"].to_pylist(), np.array(group["side"].to_pylist())
+    ids, side, split = group["id"].to_pylist(), np.array(group["side"].to_pylist()), group["apart"][0].as_py()
+    if len(ids) < 2 or split and side.all() == side.any():
+        return []
     sets = [shingle_set(t) for t in group["text"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
     signs = np.stack([signature(s) for s in sets])
@@ -125,7 +129,7 @@ def _links(group: dict, percent: int) -> list[tuple[int, int]]:
             i = root[i]
         return i
 
-    split, links = len(set(side.tolist())) > 1, []
+    links = []
     for i in range(len(ids) - 1):
         rest = np.arange(i + 1, len(ids))
         if split:
@@ -141,15 +145,22 @@ def _links(group: dict, percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _neighbourhoods(classes: DataFrame) -> DataFrame:
-    """(id, hood, blocks) of every class that shares a band with another one."""
+def _meetings(classes: DataFrame) -> DataFrame:
+    """(id, block, other): each class that shares a band with another one, its own block and every block to compare it with."""
     bands = classes.select("id", F.explode("bands").alias("band"))
-    shared = materialize(bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                         .where("low < high").select("band", "low"))
-    links = bands.join(shared, "band").where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b"))
-    hoods = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("hood"))
-    sizes = materialize(hoods.groupBy("hood").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    return hoods.join(sizes, "hood")
+    shared = materialize(bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("high"))
+                         .where("hub < high").select("band", "hub"))
+    hubs = materialize(bands.join(shared, "band").select("id", "hub").distinct())
+    nearest = hubs.groupBy("id").agg(F.min("hub").alias("near"))
+    reached = materialize(hubs.join(nearest, "id").groupBy("hub").agg(F.min("near").alias("near")))
+    cells = materialize(hubs.join(reached, "hub").groupBy("id").agg(F.min("near").alias("cell")))
+    sizes = materialize(cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
+
+    placed = cells.join(sizes, "cell").select("id", "cell", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("part"))
+    around = materialize(hubs.join(cells, "id").select("hub", F.col("cell").alias("other")).distinct())
+    met = hubs.join(around, "hub").select("id", "other").distinct().join(sizes.withColumnRenamed("cell", "other"), "other")
+    every = met.select("id", "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("n"))
+    return every.join(placed, "id").select("id", F.concat_ws(":", "cell", "part").alias("block"), F.concat_ws(":", "other", "n").alias("other"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -168,13 +179,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = materialize(known.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("n"), F.any_value("bands").alias("bands")))
 
-    hoods = materialize(_neighbourhoods(classes))
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    texts = source.where("doc_id is not null").join(hoods, F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
-    dealt = texts.select("id", "text", "hood", mine.alias("side"), other.alias("other"))
-    pairs = dealt.select(F.concat_ws(":", "hood", F.least("side", "other"), F.greatest("side", "other")).alias("pair"),
-                         "id", "side", "text")
+    meetings = materialize(_meetings(classes).groupBy("id", "block").agg(F.collect_list("other").alias("others")))
+    texts = source.where("doc_id is not null").join(meetings, F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
+    dealt = texts.select("id", "text", "block", F.explode("others").alias("other"))
+    pairs = dealt.select(F.concat_ws("|", F.least("block", "other"), F.greatest("block", "other")).alias("pair"),
+                         "id", (F.col("block") <= F.col("other")).alias("side"), (F.col("block") != F.col("other")).alias("apart"), "text")
     links = map_groups(pairs, "pair", lambda group: _links(group, percent), "a long, b long")
 
     joined = connected_components(links).withColumnRenamed("node", "id")

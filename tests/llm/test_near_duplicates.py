@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import corpus_pipeline
+from hostelry.llm import near_duplicates as near_duplicates_module
 from hostelry.llm.components import connected_components
 from hostelry.llm.near_duplicates import band_rows, near_duplicates
 
@@ -77,3 +78,20 @@ def test_the_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
 
 def test_bands_hardly_miss_a_pair_at_the_threshold():
     assert [band_rows(p) for p in (80, 85)] == [8, 10]
+
+
+def test_a_chain_of_texts_is_dealt_out_about_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 16)
+    words = [f"w{i}" for i in range(600)]
+    docs = spark.createDataFrame([(i * 7919 % 1009, " ".join(words[2 * i : 2 * i + 100])) for i in range(240)], "doc_id long, text string")
+    dealt = []
+    whole = near_duplicates_module.map_groups
+
+    def counted(df, key, fn, schema):
+        dealt.append(df.count())
+        return whole(df, key, fn, schema)
+
+    monkeypatch.setattr(near_duplicates_module, "map_groups", counted)
+    got = near_duplicates(docs).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 240
+    assert dealt[0] <= 5 * 240
