@@ -91,3 +91,27 @@ def test_csv_files_keep_raw_text(spark, tmp_path):
     csv_files.write_single_file(df, one, "id")
     assert sorted(map(tuple, csv_files.read_with_schema(spark, one, "id int, text string").collect()),
                   key=repr) == sorted(rows, key=repr)
+
+
+def test_many_tasks_share_one_csv_file(spark, tmp_path, monkeypatch):
+    from hostelry.sources import csv_files
+
+    writers, write = [], csv_files.write_parallel
+    monkeypatch.setattr(csv_files, "write_parallel", lambda df, path: (writers.append(df.rdd.getNumPartitions()), write(df, path))[1])
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for k, v in zip(before, ("20k", "1k", "false"), strict=True):
+            spark.conf.set(k, v)
+        # Made-up values with line breaks and quotes, in falling order.
+        texts = spark.range(9999, -1, -1, 4).selectExpr("id", "concat('д. \"', id, '\",\\n', id) AS text")
+        csv_files.write_single_file(texts, str(tmp_path / "texts"), "id")
+        assert max(writers) > 1
+        back = csv_files.read_with_schema(spark, str(tmp_path / "texts"), "id bigint, text string").collect()
+        assert [tuple(r) for r in back] == [(i, f'д. "{i}",\n{i}') for i in range(10000)]
+        csv_files.write_single_file(texts.select("id"), str(tmp_path / "numbers"), "id")
+        numbers = csv_files.read_with_schema(spark, str(tmp_path / "numbers"), "id bigint")
+        assert sorted(r[0] for r in numbers.collect()) == list(range(10000))
+        assert all(len([f for f in os.listdir(tmp_path / d) if f.startswith("part-")]) == 1 for d in ("texts", "numbers"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
