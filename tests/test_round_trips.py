@@ -110,7 +110,7 @@ def test_many_tasks_share_one_csv_file(spark, tmp_path, monkeypatch):
         assert [tuple(r) for r in back] == [(i, f'д. "{i}",\n{i}') for i in range(10000)]
         csv_files.write_single_file(texts.select("id"), str(tmp_path / "numbers"), "id")
         numbers = csv_files.read_with_schema(spark, str(tmp_path / "numbers"), "id bigint")
-        assert sorted(r[0] for r in numbers.collect()) == list(range(10000))
+        assert numbers.rdd.getNumPartitions() > 1 and sorted(r[0] for r in numbers.collect()) == list(range(10000))
         assert all(len([f for f in os.listdir(tmp_path / d) if f.startswith("part-")]) == 1 for d in ("texts", "numbers"))
     finally:
         for k, v in before.items():
