@@ -147,7 +147,7 @@ def misspelt_search(spark: SparkSession, base_dir: str, field: str = "card.last_
     Writes the field's terms and an index of their spellings, which later searches can use.
     """
     target = folder or work_folder(spark, "spelling")
-    post = spark.read.parquet(text.write_postings(text.postings(spark, base_dir, (field,)), f"{target}/terms"))
+    post = spark.read.parquet(text.write_postings(text.document_values(spark, base_dir, (field,)), f"{target}/terms"))
     write_spelling_index(post, f"{target}/spellings")
     words = [term for _, term in text.phrase_terms(spark, phrase)]
     return match_misspelt(post, similar_terms(spark, f"{target}/spellings", words), words)
