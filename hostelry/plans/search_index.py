@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostelry.operators import search as ops
 from hostelry.operators.collections import current_registrations, current_rooms_by_key
 from hostelry.plans import text
-from hostelry.session import work_folder
+from hostelry.session import sent_if_small, work_folder
 from hostelry.sources.tables import REGISTRATIONS, ROOMS, read_table
 from hostelry.streaming import versions
 
@@ -40,16 +39,11 @@ def add_batch(registrations: DataFrame, rooms: DataFrame, folder: str) -> None:
     """
     regs, room_docs = current_registrations(registrations, ("card", "services")), current_rooms_by_key(rooms)
     values = text.registration_values(regs).unionByName(text.room_values(room_docs))
-    terms = ops.postings(values, "doc_key", text.PLAIN_FIELDS)
     named = regs.select("doc_key", F.lit("client").alias("term")).unionByName(room_docs.select("doc_key", F.lit("room").alias("term")))
     listed = named.select("doc_key", F.lit(DOCUMENT).alias("field"), F.lit(0).alias("elem"), F.lit(0).alias("pos"), "term")
-    spark = regs.sparkSession
-    part = max(versions.committed(spark, folder), default=-1) + 1
-    # Range partitioning samples its input in a separate pass; keep it for the second one.
-    rows = terms.unionByName(listed).withColumn("part", F.lit(part)).persist(StorageLevel.MEMORY_AND_DISK)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    versions.write_version(rows.repartitionByRange(n, "field", "term").sortWithinPartitions("field", "term", "doc_key"), folder, part)
-    rows.unpersist()
+    part = max(versions.committed(regs.sparkSession, folder), default=-1) + 1
+    text.write_terms(values, lambda terms: versions.write_version(
+        terms.unionByName(listed).withColumn("part", F.lit(part)), folder, part, text.TERM_FILES))
 
 
 def _parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +52,11 @@ def _parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _current(terms: DataFrame, parts: DataFrame) -> DataFrame:
     """Those of ``terms`` that no later part has replaced."""
-    documents = parts.where(F.col("field") == DOCUMENT).groupBy("doc_key", F.col("term").alias("kind")).agg(F.max("part").alias("part"))
-    kept = terms.withColumn("kind", _kind(F.col("field"))).join(documents, ["doc_key", "kind", "part"], "left_semi")
+    documents = parts.where(F.col("field") == DOCUMENT).groupBy("doc_key", F.col("term").alias("kind")).agg(F.collect_set("part").alias("parts"))
+    # Most documents stay as they were received; only those in several parts have terms to leave out.
+    replaced = documents.where(F.size("parts") > 1).select(
+        "doc_key", "kind", F.explode(F.array_except("parts", F.array(F.array_max("parts")))).alias("part"))
+    kept = terms.withColumn("kind", _kind(F.col("field"))).join(sent_if_small(replaced), ["doc_key", "kind", "part"], "left_anti")
     return kept.select("doc_key", "field", F.col("elem").cast("int"), F.col("pos").cast("int"), "term")
 
 

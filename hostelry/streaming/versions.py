@@ -56,9 +56,9 @@ def new_path(folder: str, batch_id: int) -> str:
     return f"{folder}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, folder: str, batch_id: int) -> str:
+def write_version(df: DataFrame, folder: str, batch_id: int, options: Mapping[str, str] | None = None) -> str:
     path = new_path(folder, batch_id)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return path
 
 

@@ -44,6 +44,19 @@ def test_an_update_replaces_all_terms_of_its_documents(spark, tmp_path):
     assert search_index.search_phrase(spark, folder, "card.last_name", "Фамилия3").count() == 1
 
 
+def test_terms_stay_with_their_document(spark, sf_tiny, tmp_path):
+    text.text_postings(spark, sf_tiny, str(tmp_path / "table"))
+    search_index.add_batch(*[read_table(spark, sf_tiny, name) for name in (REGISTRATIONS, ROOMS)], str(tmp_path / "index"))
+    part = next(iter(versions.committed(spark, str(tmp_path / "index")).values()))
+    for folder in (str(tmp_path / "table"), part):
+        stored = spark.read.parquet(folder).where(F.col("field") != search_index.DOCUMENT).withColumn("file", F.input_file_name())
+        files = stored.groupBy("doc_key", "field").agg(F.countDistinct("file").alias("n"))
+        assert files.agg(F.max("n")).first()[0] == 1 and stored.select("file").distinct().count() > 1
+        for file in [r[0] for r in stored.select("file").distinct().limit(5).collect()]:
+            rows = [tuple(r) for r in stored.where(F.col("file") == file).select("field", "term", "doc_key", "elem", "pos").collect()]
+            assert rows == sorted(rows)
+
+
 def _distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
