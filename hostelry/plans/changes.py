@@ -6,7 +6,7 @@ buckets whose digests differ are read to compare documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostelry.operators.collections import REGISTRATION_ORDER, latest_per_key
@@ -15,13 +15,14 @@ from hostelry.sources.tables import REGISTRATIONS, read_table
 
 BUCKETS = 64
 COMPARED = ("arrival_date", "card", "client_id", "id", "nights", "room_id", "services")
+NESTED = ("card", "services")
 
 
 def store_version(documents: DataFrame, folder: str, buckets: int = BUCKETS) -> None:
     """Write ``documents`` (doc_key and ``COMPARED``) in buckets, and a digest of each bucket next to them."""
-    bucket = F.pmod(F.xxhash64("doc_key"), F.lit(buckets)).cast("int")
-    placed = documents.select("doc_key", *COMPARED, bucket.alias("bucket"))
-    placed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/documents")
+    bucket = F.pmod(F.hash("doc_key"), F.lit(buckets)).cast("int")
+    # Each task writes the documents it has into their buckets: moving them first would cost more than some more files.
+    documents.select("doc_key", *COMPARED, bucket.alias("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/documents")
     # Nulls are written out: otherwise a value that moves to another field could leave the text the same.
     text = F.to_json(F.struct("doc_key", *COMPARED), {"ignoreNullFields": "false"})
     one = F.xxhash64(F.sha2(text, 256))
@@ -38,10 +39,18 @@ def differing_buckets(spark: SparkSession, old: str, new: str) -> list[int]:
     return sorted(r[0] for r in a.select("bucket").union(b.select("bucket")).distinct().join(same, "bucket", "left_anti").collect())
 
 
+def comparable(documents: DataFrame) -> DataFrame:
+    """doc_key and ``COMPARED`` of stored documents, with a digest in place of each nested value: it is far shorter and differs alike."""
+    def digest(column: str) -> Column:
+        return F.unhex(F.sha2(F.to_json(F.struct(column), {"ignoreNullFields": "false"}), 256)).alias(column)
+
+    return documents.select("doc_key", *[digest(c) if c in NESTED else F.col(c) for c in COMPARED])
+
+
 def changed_documents(spark: SparkSession, old: str, new: str) -> DataFrame:
     """doc_key, change ('added', 'removed' or 'changed') and the names of the changed fields, of two stored versions."""
     buckets = differing_buckets(spark, old, new)
-    a, b = (spark.read.parquet(f"{folder}/documents").where(F.col("bucket").isin(buckets)).select(
+    a, b = (comparable(spark.read.parquet(f"{folder}/documents").where(F.col("bucket").isin(buckets))).select(
         F.col("doc_key").alias(f"{side}_key"), F.struct(*COMPARED).alias(side)) for side, folder in (("old", old), ("new", new)))
     both = a.join(b, F.col("old_key") == F.col("new_key"), "full")
     differ = F.array_compact(F.array(*[F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in sorted(COMPARED)]))

@@ -98,6 +98,21 @@ def test_one_changed_document_is_found_in_one_bucket(spark, sf_tiny, tmp_path):
     assert [r.change for r in changes.changed_documents(spark, str(tmp_path / "less"), old).collect()] == ["added"]
 
 
+def test_nested_values_are_compared_by_short_digests(spark, tmp_path):
+    # Made-up documents that differ only in how a value is missing.
+    cards, services = [None, (None, None), ("", None), (None, "")], [None, [], [None], [""], ["a", "b"], ["b", "a"], ["a,b"]]
+    schema = ("doc_key string, arrival_date string, card struct<last_name: string, address: string>, client_id long, id long, nights int, "
+              "room_id long, services array<string>")
+    pairs = [(x, services[0], y, services[0]) for x in cards for y in cards] + [(cards[0], x, cards[0], y) for x in services for y in services]
+    for side, folder in ((0, "old"), (2, "new")):
+        rows = [(str(i), None, p[side], 1, 1, None, 1, p[side + 1]) for i, p in enumerate(pairs)]
+        changes.store_version(spark.createDataFrame(rows, schema), str(tmp_path / folder))
+    found = {int(r.doc_key): r.fields for r in changes.changed_documents(spark, str(tmp_path / "old"), str(tmp_path / "new")).collect()}
+    assert found == {i: ["card"] if a != c else ["services"] for i, (a, b, c, d) in enumerate(pairs) if (a, b) != (c, d)}
+    compared = dict(changes.comparable(spark.read.parquet(str(tmp_path / "old" / "documents"))).dtypes)
+    assert compared["card"] == compared["services"] == "binary"
+
+
 def test_distances_equal_a_plain_search(spark):
     edges = [(c, r) for c in range(40) for r in range(30) if (c * 7 + r * 11) % 23 == 0 or c == r == 0] + [(500, 900), (501, 900)]
     edges += [(1000 + i, 2000 + i + j) for i in range(40) for j in (0, 1)]  # a chain
