@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import os
 
+from pyspark.sql import functions as F
+
 from hostelry.operators import search
 from hostelry.plans import stays, text
 from tests.fixtures import write_hotel
@@ -50,6 +52,19 @@ def test_description_groups_follow_the_pairs(spark, data_root):
         assert group == expected
 
 
+def test_pairs_of_one_text_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "KEYS_PER_BLOCK", 7, raising=False)
+    monkeypatch.setattr(search, "PAIRS_PER_TASK", 500, raising=False)
+    words = [f"w{i}" for i in range(20)]
+    texts = {i: words if i % 3 else words[1:] for i in range(90)} | {100: ["x"], 101: ["x"], 102: ["y"], 103: []}
+    sets = spark.createDataFrame(list(texts.items()), "id long, terms array<string>")
+    pairs = search.near_duplicate_pairs(sets)
+    expected = [(a, b, len({*x} & {*y}) / len({*x} | {*y})) for a, x in texts.items() for b, y in texts.items() if a < b and x and y]
+    assert sorted(map(tuple, pairs.collect())) == sorted(p for p in expected if p[2] >= 0.9)
+    tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 8 and max(r["count"] for r in tasks) < 1000
+
+
 def test_categories_add_up(spark, data_root):
     for folder in ("sf0.001", "odd"):
         base = os.path.join(data_root, folder)
